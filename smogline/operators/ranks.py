@@ -8,7 +8,7 @@ all rows. Instead:
 2. values are counted per (group, bucket, value), so repeated readings
    collapse before any shuffle of detail;
 3. cumulative bucket sizes locate the bucket holding each wanted rank;
-4. only those buckets are ranked, each in its own task.
+4. values are ranked inside each bucket, one task per (group, bucket).
 
 The cut points only steer the work; the ranks and values are exact. The
 per-group tables joined back are small; adaptive execution broadcasts them
@@ -32,6 +32,22 @@ def cut_points(values: DataFrame, keys: list[str], value: str, buckets: int = DE
     return F.percentile_approx(value, fractions, _SKETCH_ACCURACY)
 
 
+def bucket_of(value: F.Column, cuts: F.Column, buckets: int) -> F.Column:
+    """Number of cut points <= value (0 .. buckets-1), by an unrolled binary search.
+
+    Plain comparisons of array elements keep the lookup inside generated
+    code: log2(buckets) comparisons per row.
+    """
+    def search(lo: int, hi: int) -> F.Column:
+        # cut points lo..hi-1 are undecided; the answer lies in [lo, hi]
+        if lo >= hi:
+            return F.lit(lo)
+        mid = (lo + hi) // 2
+        return F.when(value >= cuts[mid], search(mid + 1, hi)).otherwise(search(lo, mid))
+    return F.when(F.size(cuts) == buckets - 1, search(0, buckets - 1)).otherwise(
+        F.size(F.filter(cuts, lambda c: c <= value)))
+
+
 def values_at_ranks(values: DataFrame, keys: list[str], value: str, wanted: DataFrame,
                     cuts: DataFrame | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Value at each wanted 0-based rank of its group, in ascending value order.
@@ -42,11 +58,11 @@ def values_at_ranks(values: DataFrame, keys: list[str], value: str, wanted: Data
     """
     if cuts is None:
         cuts = values.groupBy(*keys).agg(cut_points(values, keys, value, buckets).alias("_cuts"))
-    v = join_null_safe(values.select(*keys, F.col(value).alias("_v")),
-                       cuts.select(*keys, "_cuts"), keys)
-    v = v.withColumn("_bucket", F.size(F.filter("_cuts", lambda c: c <= F.col("_v")))).drop("_cuts")
+    v = join_null_safe(values.select(*keys, F.col(value).alias("_v")), cuts.select(*keys, "_cuts"), keys)
+    v = v.withColumn("_bucket", bucket_of(F.col("_v"), F.col("_cuts"), buckets)).drop("_cuts")
     counted = v.groupBy(*keys, "_bucket", "_v").agg(F.count(F.lit(1)).alias("_c"))
 
+    # Bucket sizes are tiny (at most `buckets` rows per group): locate each wanted rank there.
     sizes = counted.groupBy(*keys, "_bucket").agg(F.sum("_c").alias("_bn"))
     upto = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
     sizes = sizes.withColumn("_bend", F.sum("_bn").over(upto)).withColumn("_bstart", F.col("_bend") - F.col("_bn"))
@@ -54,11 +70,10 @@ def values_at_ranks(values: DataFrame, keys: list[str], value: str, wanted: Data
     located = located.filter((F.col("rank") >= F.col("_bstart")) & (F.col("rank") < F.col("_bend"))) \
         .select(*keys, "tag", "_bucket", (F.col("rank") - F.col("_bstart")).alias("_local"))
 
-    chosen = located.select(*keys, "_bucket").distinct()
-    inside = join_null_safe(counted, chosen, keys + ["_bucket"], "left_semi")
+    # Ranks inside each bucket: one task per (group, bucket), never a whole group.
     within = Window.partitionBy(*keys, "_bucket").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    inside = inside.withColumn("_hi", F.sum("_c").over(within)).withColumn("_lo", F.col("_hi") - F.col("_c"))
-    picked = join_null_safe(located, inside, keys + ["_bucket"])
+    ranked = counted.withColumn("_hi", F.sum("_c").over(within)).withColumn("_lo", F.col("_hi") - F.col("_c"))
+    picked = join_null_safe(ranked, located, keys + ["_bucket"])
     picked = picked.filter((F.col("_local") >= F.col("_lo")) & (F.col("_local") < F.col("_hi")))
     return picked.select(*keys, "tag", F.col("_v").alias("value"))
 

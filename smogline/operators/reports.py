@@ -35,17 +35,37 @@ def _get(m: Column, key: str) -> Column:
 
 def _monitor_entries(row: Column) -> Column:
     """`S_` entries of a row object, a key given twice keeping its last value."""
-    entries = F.map_entries(F.map_filter(row, lambda k, v: k.startswith(MONITOR_PREFIX)))
-    return F.filter(
+    monitors = F.map_filter(row, lambda k, v: k.startswith(MONITOR_PREFIX))
+    entries = F.map_entries(monitors)
+    unique = F.size(F.array_distinct(F.map_keys(monitors))) == F.size(entries)
+    last_only = F.filter(
         entries,
         lambda e, i: ~F.exists(F.slice(entries, i + 2, F.size(entries) + 1), lambda x: x["key"] == e["key"]),
     )
+    return F.when(unique, entries).otherwise(last_only)
 
 
 def _monitor_keys(row: Column) -> Column:
     return F.array_distinct(F.filter(F.map_keys(row), lambda k: k.startswith(MONITOR_PREFIX)))
 
 
+def spread(files: DataFrame) -> DataFrame:
+    """Spread file rows over the cluster when the scan gives fewer tasks than cores.
+
+    A landing table holds few, large rows (one per file, up to about 1 MB
+    of JSON), so a small table scans as a single task while parsing is the
+    expensive part. Large landing tables already scan in many splits and
+    are left as they are.
+    """
+    if files.isStreaming:
+        return files
+    spark = files.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        return files.repartition(cores)
+    return files
+
+
 def parse_reports(files: DataFrame) -> DataFrame:
     """Parse every `.json` file once.
 
@@ -69,7 +89,8 @@ def parse_reports(files: DataFrame) -> DataFrame:
     trimmed = F.trim(body)
     scalar_ok = F.try_parse_json(body).isNotNull() | trimmed.isin("NaN", "Infinity", "-Infinity")
 
-    parsed = (files.filter(F.col("file_name").endswith(".json"))
+    files = spread(files.filter(F.col("file_name").endswith(".json")))
+    parsed = (files
               .withColumn("station_id", file_station_id(F.col("file_name")))
               .withColumn("_first", first)
               .withColumn("_env", env)
@@ -90,11 +111,13 @@ def parse_reports(files: DataFrame) -> DataFrame:
     n_codes = F.size(F.array_distinct(F.flatten(F.transform(good, _monitor_keys))))
     n_valid = F.size(F.filter(rows, lambda r: is_day_first(_get(r, "datetime"))))
 
+    has_long = F.exists(rows, lambda r: (F.size(_monitor_keys(r)) > 0)
+                        & parse_day_first(_get(r, "datetime")).isNotNull())
     status = (F.when(F.col("station_id").isNull(), "bad_name")
               .when(~valid_json, "bad_json")
               .when(F.col("_arr").isNull(), "not_array")
               .when(bad_row, "bad_row")
-              .when(n_long == 0, "no_measurements")
+              .when(~has_long, "no_measurements")
               .otherwise("loaded"))
     parsed = parsed.withColumn("status", status)
     reached = F.col("status").isin("bad_row", "no_measurements", "loaded")
