@@ -130,19 +130,34 @@ def parse_reports(files: DataFrame) -> DataFrame:
             .drop("_first", "_env"))
 
 
+def files_with_status(parsed: DataFrame, statuses: list[str], *cols: str) -> DataFrame:
+    """`cols` of the files whose status is one of `statuses`.
+
+    Files are selected by a generator (a one-element array for wanted files,
+    null otherwise) rather than a filter: a filter on the status would be
+    pushed below the parse and re-run the JSON parse once per reference to
+    the parsed rows, while this keeps one parse per file.
+    """
+    keep = F.when(F.col("status").isin(*statuses), F.array(F.struct(*cols)))
+    return parsed.select(F.explode(keep).alias("_f")).select("_f.*")
+
+
 def file_load_report(parsed: DataFrame) -> DataFrame:
     """One status and the row, measurement and monitor counts per `.json` file."""
     return parsed.select("file_name", "status", "total_rows", "valid_rows", "measurements", "monitors")
 
 
-def unwrap_envelope(parsed: DataFrame) -> DataFrame:
+def unwrap_envelope(parsed: DataFrame, statuses: list[str] | None = None) -> DataFrame:
     """One row per row object of every parsable file (names not checked).
 
     A file whose array holds a non-object element gives no rows at all.
+    With `statuses`, only files with one of those statuses contribute.
     Adds row_pos (0-based), datetime (as text) and n_keys (distinct keys).
     """
-    ok = parsed.filter(F.col("rows").isNotNull() & F.col("elements").isNull())
-    return (ok.select("file_name", "station_id", F.posexplode("rows").alias("row_pos", "row"))
+    ok = F.col("rows").isNotNull() & F.col("elements").isNull()
+    if statuses is not None:
+        ok = ok & F.col("status").isin(*statuses)
+    return (parsed.select("file_name", "station_id", F.posexplode(F.when(ok, F.col("rows"))).alias("row_pos", "row"))
             .withColumn("row_pos", F.col("row_pos").cast("int"))
             .withColumn("datetime", _get(F.col("row"), "datetime"))
             .withColumn("n_keys", F.size(F.array_distinct(F.map_keys("row"))).cast("int")))
@@ -188,8 +203,7 @@ def report_long_rows(parsed: DataFrame) -> DataFrame:
     Columns: file_name, row_pos, key_pos, station_id, monitor_code,
     timestamp, value. Only files with status `loaded` contribute.
     """
-    loaded = parsed.filter(F.col("status") == "loaded")
-    rows = unwrap_envelope(loaded)
+    rows = unwrap_envelope(parsed, ["loaded"])
     long = unpivot_monitors(normalize_timestamps(drop_summary_rows(rows)))
     return clean_values(long).select("file_name", "row_pos", "key_pos", "station_id", "monitor_code",
                                      "timestamp", "value")
@@ -230,17 +244,17 @@ def quarantine_report_rows(parsed: DataFrame) -> DataFrame:
     non-objects as not_object, objects as file_rejected. In other files a
     row is listed when it is summary_or_shape, bad_time or no_monitors.
     """
-    whole = (parsed.filter(F.col("status").isin("bad_name", "bad_json", "not_array"))
+    whole = (files_with_status(parsed, ["bad_name", "bad_json", "not_array"], "file_name", "status")
              .select("file_name", F.lit(None).cast("int").alias("row_pos"), F.col("status").alias("reason"),
                      F.lit(None).cast("string").alias("datetime")))
-    rejected = (parsed.filter(F.col("status") == "bad_row")
-                .select("file_name", F.posexplode("elements").alias("row_pos", "_el"))
+    rejected = (parsed.select("file_name", F.posexplode(F.when(F.col("status") == "bad_row", F.col("elements")))
+                              .alias("row_pos", "_el"))
                 .withColumn("_obj", F.when(F.ltrim("_el").startswith("{"),
                                            F.from_json(F.col("_el"), S.REPORT_ENVELOPE_JSON)))
                 .select("file_name", F.col("row_pos").cast("int"),
                         F.when(F.col("_obj").isNull(), "not_object").otherwise("file_rejected").alias("reason"),
                         _get(F.col("_obj"), "datetime").alias("datetime")))
-    rows = unwrap_envelope(parsed.filter(F.col("status").isin("loaded", "no_measurements")))
+    rows = unwrap_envelope(parsed, ["loaded", "no_measurements"])
     ts = parse_day_first(F.col("datetime"))
     reason = (F.when(~is_day_first(F.col("datetime")), "summary_or_shape")
               .when(ts.isNull(), "bad_time")

@@ -114,6 +114,19 @@ def write_store_table(df: DataFrame, root: str, name: str) -> None:
     df.select(*stored_schema(name).fieldNames()).write.mode("overwrite").parquet(table_path(root, name))
 
 
+def clustered_facts(facts: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Facts range-partitioned and sorted by (month, station, code, time) for writing.
+
+    Each task then writes one contiguous slice of one or two months, so a
+    month becomes a few large files whose row groups cover narrow station
+    and code ranges (tight statistics for filters on them), and a large
+    month is still spread over many tasks.
+    """
+    n = partitions or int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = [S.MONTH_COL, "station_id", "monitor_code", "timestamp"]
+    return facts.repartitionByRange(n, *order).sortWithinPartitions(*order)
+
+
 def overwrite_months(spark: SparkSession, merged: DataFrame, root: str) -> None:
     """Replace exactly the month partitions present in `merged`.
 
@@ -131,8 +144,8 @@ def import_tables(spark: SparkSession, source_root: str, store_root: str) -> Non
     """Adopt existing stations, monitors and measurements into a new store.
 
     The facts are rewritten partitioned by month, clustered by station,
-    code and time inside each month; provenance starts empty (null), which
-    any later load overrides.
+    code and time inside each month (`clustered_facts`); provenance starts
+    empty (null), which any later load overrides.
     """
     for name in ("stations", "monitors"):
         try:
@@ -145,8 +158,7 @@ def import_tables(spark: SparkSession, source_root: str, store_root: str) -> Non
     except (FileNotFoundError, AnalysisException):
         create_tables(spark, store_root)
         return
-    (facts.repartition(S.MONTH_COL)
-     .sortWithinPartitions(S.MONTH_COL, "station_id", "monitor_code", "timestamp")
+    (clustered_facts(facts)
      .write.mode("errorifexists").partitionBy(S.MONTH_COL)
      .parquet(table_path(store_root, "measurements")))
     create_tables(spark, store_root)
