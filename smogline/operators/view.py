@@ -60,3 +60,25 @@ def select_first_series(view: DataFrame) -> DataFrame:
              .select(F.col("_f.station_name").alias("_s"), F.col("_f.monitor_name").alias("_m")))
     return (view.join(F.broadcast(first), (F.col("station_name") == F.col("_s")) & (F.col("monitor_name") == F.col("_m")))
             .drop("_s", "_m"))
+
+
+def series_facts(measurements: DataFrame, stations: DataFrame, monitors: DataFrame,
+                 station: str, monitor: str) -> DataFrame:
+    """The view's rows of one series, read through a pushed-down scan filter.
+
+    The names are first resolved to station ids and monitor codes in the
+    (small) dimension tables; the fact scan then filters on those ids and
+    codes, which Parquet row-group statistics can skip on, instead of
+    joining every fact and filtering on names afterwards.
+    """
+    ids = [r[0] for r in stations.filter(F.col("station_name") == station).select("station_id").distinct().collect()]
+    codes = [r[0] for r in monitors.filter(F.col("monitor_name") == monitor).select("monitor_code").distinct().collect()]
+    facts = measurements.filter(F.col("station_id").isin(ids) & F.col("monitor_code").isin(codes))
+    view = enrich_measurements(facts, stations, monitors)
+    return view.filter((F.col("station_name") == station) & (F.col("monitor_name") == monitor))
+
+
+def first_options(view: DataFrame) -> tuple[str | None, str | None]:
+    """The default selection: the smallest station name and monitor name with data."""
+    row = view.agg(F.min("station_name").alias("s"), F.min("monitor_name").alias("m")).first()
+    return row["s"], row["m"]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from smogline.operators import overview as O
 from smogline.operators import series as SR
-from smogline.operators.view import select_first_series
+from smogline.operators.view import first_options, select_first_series, series_facts
 from smogline.operators.view import select_series as _select_series
 from smogline.plans.common import table, view
 from smogline.sources.catalogs import monitor_catalog as _monitor_catalog
@@ -19,7 +19,16 @@ def enrich_measurements(spark: SparkSession, root: str) -> DataFrame:
 
 
 def select_series(spark: SparkSession, root: str, station: str | None = None, monitor: str | None = None) -> DataFrame:
-    return _select_series(view(spark, root), station, monitor).select("id", "timestamp", "value", "monitor_code", "unit")
+    """One series of the view; by default the first options of the two name lists."""
+    if station is None or monitor is None:
+        first_station, first_monitor = first_options(view(spark, root))
+        station = first_station if station is None else station
+        monitor = first_monitor if monitor is None else monitor
+    if station is None or monitor is None:
+        return view(spark, root).limit(0).select("id", "timestamp", "value", "monitor_code", "unit")
+    chosen = series_facts(table(spark, root, "measurements"), table(spark, root, "stations"),
+                          table(spark, root, "monitors"), station, monitor)
+    return chosen.select("id", "timestamp", "value", "monitor_code", "unit")
 
 
 def time_series(spark: SparkSession, root: str) -> DataFrame:
@@ -158,8 +167,10 @@ def all_series_report(spark: SparkSession, root: str) -> DataFrame:
 
 def series_report(spark: SparkSession, root: str, station: str | None = None, monitor: str | None = None) -> DataFrame:
     """The full report of one selection (the first series with data when no names are given)."""
-    v = view(spark, root)
-    chosen = select_first_series(v) if station is None and monitor is None else _select_series(v, station, monitor)
+    if station is None and monitor is None:
+        return series_outputs(select_first_series(view(spark, root)))
+    chosen = series_facts(table(spark, root, "measurements"), table(spark, root, "stations"),
+                          table(spark, root, "monitors"), station, monitor)
     return series_outputs(chosen)
 
 
