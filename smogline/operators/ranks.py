@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from smogline.operators.joins import join_null_safe
 
 DEFAULT_BUCKETS = 64
-_SKETCH_ACCURACY = 2000
+# Cut points only balance the buckets, so a coarse sketch (rank error ~1/256) is enough.
+_SKETCH_ACCURACY = 256
 
 
 def cut_points(values: DataFrame, keys: list[str], value: str, buckets: int = DEFAULT_BUCKETS) -> F.Column:

@@ -124,9 +124,11 @@ def _box_quartiles(stats: DataFrame, keys: list[str], picked: DataFrame) -> Data
 
 
 def _fences(values: DataFrame, boxes: DataFrame, keys: list[str], with_outliers: bool) -> DataFrame:
+    # The box columns ride along the whisker aggregation, so the boxes are computed once.
+    box_cols = ["n", "q1", "median", "q3"]
     iqr = F.col("q3") - F.col("q1")
     fenced = boxes.withColumn("_lo_f", F.col("q1") - 1.5 * iqr).withColumn("_hi_f", F.col("q3") + 1.5 * iqr)
-    j = join_null_safe(values.select(*keys, "value"), fenced.select(*keys, "_lo_f", "_hi_f"), keys)
+    j = join_null_safe(values.select(*keys, "value"), fenced.select(*keys, *box_cols, "_lo_f", "_hi_f"), keys)
     inside = (F.col("value") >= F.col("_lo_f")) & (F.col("value") <= F.col("_hi_f"))
     aggs = [F.min(F.when(inside, F.col("value"))).alias("lower_whisker"),
             F.max(F.when(inside, F.col("value"))).alias("upper_whisker")]
@@ -134,7 +136,7 @@ def _fences(values: DataFrame, boxes: DataFrame, keys: list[str], with_outliers:
         aggs.append(F.sort_array(F.collect_list(F.when(~inside, F.col("value")))).alias("outliers"))
     else:
         aggs.append(F.count(F.when(~inside, F.lit(1))).alias("outlier_count"))
-    return join_null_safe(boxes, j.groupBy(*keys).agg(*aggs), keys)
+    return j.groupBy(*keys, *box_cols).agg(*aggs)
 
 
 def weekday_boxplot(view: DataFrame, keys=None, compat: bool = False) -> DataFrame:
