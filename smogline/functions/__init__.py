@@ -5,7 +5,7 @@ whole-stage code generation; they also work on lambda variables of
 higher-order functions (`transform`, `filter`, `aggregate`).
 """
 
-from smogline.functions.filenames import file_station_id, file_station_name, file_station_name_compat
+from smogline.functions.filenames import file_period, file_station_id, file_station_name, file_station_name_compat
 from smogline.functions.formatting import fixed_decimals
 from smogline.functions.jsontext import json_string_list
 from smogline.functions.readings import READING_PATTERN, parse_reading
@@ -24,6 +24,7 @@ __all__ = [
     "DAY_FIRST_PATTERN",
     "READING_PATTERN",
     "WEEKDAY_NAMES_ES",
+    "file_period",
     "file_station_id",
     "file_station_name",
     "file_station_name_compat",

@@ -39,3 +39,18 @@ def file_station_name_compat(file_name: Column) -> Column:
     """
     stem = F.regexp_replace(file_name, r"\.[^.]+$", "")
     return F.coalesce(F.try_element_at(F.split(stem, "_"), F.lit(2)), F.lit(""))
+
+
+def file_period(file_name: Column) -> Column:
+    """(period_from, period_to) written in a standard report file name, else nulls."""
+    stamp = r"([0-9]{4})-([0-9]{2})-([0-9]{2})_([0-9]{2})-([0-9]{2})"
+    pattern = rf"_{stamp}_to_{stamp}\.json$"
+
+    def part(i: int) -> Column:
+        return F.regexp_extract(file_name, pattern, i).try_cast("int")
+
+    def ts(first: int) -> Column:
+        return F.when(file_name.rlike(pattern), F.try_make_timestamp_ntz(
+            part(first), part(first + 1), part(first + 2), part(first + 3), part(first + 4), F.lit(0)))
+
+    return F.struct(ts(1).alias("period_from"), ts(6).alias("period_to"))

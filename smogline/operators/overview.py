@@ -175,3 +175,21 @@ def catalog_drift(catalog: DataFrame, monitors: DataFrame, measurements: DataFra
                .when(F.col("_cat").isNotNull() & F.col("_used").isNull(), "unused")
                .when(F.col("_cat").isNotNull() & stale, "stale_name"))
     return j.select("monitor_code", problem.alias("problem")).filter(F.col("problem").isNotNull())
+
+
+def series_gaps(measurements: DataFrame, report_type: str = "Average") -> DataFrame:
+    """Every outage of every stored series: the missing hours between two readings.
+
+    One row per (station_id, monitor_code) and gap, with the first and last
+    missing hour and their count. Like series_completeness, ordering stays
+    within one series (at most one reading per hour of its period).
+    """
+    hours = (measurements.filter(F.col("report_type") == report_type)
+             .select("station_id", "monitor_code", "timestamp").distinct())
+    prev = F.lag("timestamp").over(Window.partitionBy("station_id", "monitor_code").orderBy("timestamp"))
+    step = hours.withColumn("_prev", prev).withColumn("_h", F.timestamp_diff("HOUR", F.col("_prev"), F.col("timestamp")))
+    return (step.filter(F.col("_h") > 1)
+            .select("station_id", "monitor_code",
+                    F.timestamp_add("HOUR", F.lit(1), F.col("_prev")).alias("gap_start"),
+                    F.timestamp_add("HOUR", F.lit(-1), F.col("timestamp")).alias("gap_end"),
+                    (F.col("_h") - 1).cast("bigint").alias("missing_hours")))

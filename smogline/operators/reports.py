@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smogline import schemas as S
-from smogline.functions import file_station_id, is_day_first, parse_day_first, parse_reading
+from smogline.functions import file_period, file_station_id, is_day_first, parse_day_first, parse_reading
 
 # Envelope keys that may hold the row array, in the order they are tried.
 ENVELOPE_KEYS = ["data", "Data", "records", "Records"]
@@ -279,3 +279,19 @@ def duplicate_keys_in_reports(long: DataFrame) -> DataFrame:
             .filter(F.col("copies") > 1)
             .select("station_id", "monitor_code", "timestamp", "copies", "files",
                     F.col("distinct_values").cast("bigint"), F.col("_w.value").alias("winner_value")))
+
+
+def report_landing_lag(files: DataFrame) -> DataFrame:
+    """How long after the end of its period each standard-named report file landed.
+
+    One row per file whose name carries a station id and a period:
+    station_id, period_from, period_to, landed_at and lag_hours (hours from
+    period_to to landed_at, truncated toward zero; negative if it landed
+    before its period ended).
+    """
+    period = file_period(F.col("file_name"))
+    return (files.select("file_name", file_station_id(F.col("file_name")).alias("station_id"),
+                         period["period_from"].alias("period_from"), period["period_to"].alias("period_to"),
+                         "landed_at")
+            .filter(F.col("station_id").isNotNull() & F.col("period_to").isNotNull())
+            .withColumn("lag_hours", F.timestamp_diff("HOUR", F.col("period_to"), F.col("landed_at"))))

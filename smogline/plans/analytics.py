@@ -99,6 +99,10 @@ def series_completeness(spark: SparkSession, root: str) -> DataFrame:
     return O.series_completeness(table(spark, root, "measurements"))
 
 
+def series_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return O.series_gaps(table(spark, root, "measurements"))
+
+
 def station_inventory(spark: SparkSession, root: str) -> DataFrame:
     return O.station_inventory(table(spark, root, "measurements"), table(spark, root, "stations"))
 

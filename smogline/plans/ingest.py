@@ -95,3 +95,7 @@ def quarantine_report_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def duplicate_keys_in_reports(spark: SparkSession, root: str) -> DataFrame:
     return R.duplicate_keys_in_reports(_long(spark, root))
+
+
+def report_landing_lag(spark: SparkSession, root: str) -> DataFrame:
+    return R.report_landing_lag(table(spark, root, "report_files"))
