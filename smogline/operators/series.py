@@ -25,6 +25,16 @@ def _keys(keys):
     return list(keys) if keys is not None else list(SERIES_KEYS)
 
 
+def _once(summary: DataFrame) -> DataFrame:
+    """Materialise a per-group summary (one row per series) with a reliable checkpoint.
+
+    The summary feeds several branches of the plan (cut points, wanted
+    ranks, final columns); reading one stored copy avoids a full pass over
+    the facts per branch, and the copy survives a lost executor.
+    """
+    return summary.checkpoint(eager=True)
+
+
 def _wanted(stats: DataFrame, keys: list[str], ranks: dict[str, F.Column]) -> DataFrame:
     pairs = F.array(*[F.struct(F.lit(t).alias("tag"), r.cast("bigint").alias("rank")) for t, r in ranks.items()])
     return stats.select(*keys, F.explode(pairs).alias("_w")).select(*keys, "_w.tag", "_w.rank")
@@ -40,6 +50,7 @@ def describe_series(view: DataFrame, keys=None) -> DataFrame:
     stats = view.groupBy(*keys).agg(
         F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"), F.max("value").alias("max"), cut_points(view, keys, "value").alias("_cuts"))
+    stats = _once(stats)
     n1 = F.col("count") - 1
     ranks = {"q25": F.floor(n1 * 0.25 + 0.5), "q75": F.floor(n1 * 0.75 + 0.5),
              "m_lo": F.floor(n1 / 2), "m_hi": F.ceil(n1 / 2)}
@@ -150,7 +161,7 @@ def weekday_boxplot(view: DataFrame, keys=None, compat: bool = False) -> DataFra
     keys = _keys(keys)
     wk = label_weekday(view, compat)
     gk = keys + ["weekday_num"]
-    stats = wk.groupBy(*gk).agg(F.count("value").alias("n"), cut_points(wk, gk, "value").alias("_cuts"))
+    stats = _once(wk.groupBy(*gk).agg(F.count("value").alias("n"), cut_points(wk, gk, "value").alias("_cuts")))
     ranks = {}
     for p, f in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
         x = F.least(F.greatest(F.col("n") * F.lit(f) - 0.5, F.lit(0.0)), F.col("n") - 1)
