@@ -15,6 +15,7 @@ from smogline.operators.ids import number_rows
 from smogline.operators.joins import join_null_safe
 from smogline.operators.ranks import cut_points, pivot_tags, values_at_ranks
 from smogline.operators.view import SERIES_KEYS
+from smogline.sources.paths import materialize
 
 HISTOGRAM_BINS = 30
 # Accuracy of the approximate quantile sketches: rank error at most n/accuracy.
@@ -26,13 +27,13 @@ def _keys(keys):
 
 
 def _once(summary: DataFrame) -> DataFrame:
-    """Materialise a per-group summary (one row per series) with a reliable checkpoint.
+    """Write a per-group summary (one row per series) once to the scratch folder.
 
     The summary feeds several branches of the plan (cut points, wanted
     ranks, final columns); reading one stored copy avoids a full pass over
     the facts per branch, and the copy survives a lost executor.
     """
-    return summary.checkpoint(eager=True)
+    return materialize(summary, "series-summary")
 
 
 def _wanted(stats: DataFrame, keys: list[str], ranks: dict[str, F.Column]) -> DataFrame:

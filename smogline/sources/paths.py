@@ -42,3 +42,15 @@ def remove_own_dir(spark: SparkSession, path: str) -> None:
     fs, jpath = _fs_path(spark, path)
     if fs.exists(jpath):
         fs.delete(jpath, True)
+
+
+def materialize(df, prefix: str):
+    """Write `df` once to a fresh Parquet folder under the scratch root and read it back.
+
+    This cuts the lineage like a checkpoint, survives lost executors, and
+    computes `df` exactly once (an eager RDD checkpoint computes it twice).
+    """
+    spark = df.sparkSession
+    path = new_scratch_dir(spark, prefix)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
