@@ -33,7 +33,7 @@ def file_station_name(file_name: Column) -> Column:
 
 
 def file_station_name_compat(file_name: Column) -> Column:
-    """The original loader's name: the second `_`-separated piece of the stem.
+    """Legacy station name: the second `_`-separated piece of the stem.
 
     Multi-word names are cut to their first word.
     """

@@ -24,7 +24,7 @@ def weekday_name_es(num: Column) -> Column:
 
 
 def weekday_name_es_compat(num: Column) -> Column:
-    """The original dashboard's label: the name at 0-based index `num`.
+    """Legacy day label: the name at 0-based index `num`.
 
     Monday reads Martes, Saturday Domingo, and Sunday has no name ('').
     """

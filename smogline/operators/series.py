@@ -116,7 +116,7 @@ def value_histogram(view: DataFrame, keys=None, bins: int = HISTOGRAM_BINS) -> D
 def label_weekday(view: DataFrame, compat: bool = False) -> DataFrame:
     """Add weekday_num (ISO, 1 Monday) and day_of_week_es.
 
-    `compat=True` gives the original dashboard's shifted names (Monday
+    `compat=True` gives the legacy labels, shifted one day late (Monday
     reads Martes, Sunday '').
     """
     num = iso_weekday(F.col("timestamp"))
@@ -157,7 +157,7 @@ def weekday_boxplot(view: DataFrame, keys=None, compat: bool = False) -> DataFra
     Quartiles interpolate at 0-based position n*p - 0.5 (clamped to the
     data); whiskers are the extreme values within 1.5 IQR of the box and
     the values beyond are the outliers, ascending. `compat=True` labels the
-    days as the original dashboard did.
+    days with the legacy one-day-late labels.
     """
     keys = _keys(keys)
     wk = label_weekday(view, compat)
