@@ -49,19 +49,33 @@ def bucket_of(value: F.Column, cuts: F.Column, buckets: int) -> F.Column:
         F.size(F.filter(cuts, lambda c: c <= value)))
 
 
-def values_at_ranks(values: DataFrame, keys: list[str], value: str, wanted: DataFrame,
-                    cuts: DataFrame | None = None, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Value at each wanted 0-based rank of its group, in ascending value order.
+def count_values(values: DataFrame, keys: list[str], value: str, cuts: DataFrame | None = None,
+                 buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """keys + `_bucket` + `_v` (each distinct value) + `_c` (its number of rows).
 
-    `wanted` has keys + `tag` + `rank`; the result has keys + `tag` + `value`
-    (renamed to `value` whatever the input column is). `cuts` may supply
-    precomputed keys + `_cuts` (from `cut_points`) to save a pass.
+    Repeated values collapse map-side before the shuffle. The table carries
+    everything rank and fence computations need, so a plan that uses it
+    twice reads the detail rows once (Spark reuses the shuffle).
     """
     if cuts is None:
         cuts = values.groupBy(*keys).agg(cut_points(values, keys, value, buckets).alias("_cuts"))
     v = join_null_safe(values.select(*keys, F.col(value).alias("_v")), cuts.select(*keys, "_cuts"), keys)
     v = v.withColumn("_bucket", bucket_of(F.col("_v"), F.col("_cuts"), buckets)).drop("_cuts")
-    counted = v.groupBy(*keys, "_bucket", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    return v.groupBy(*keys, "_bucket", "_v").agg(F.count(F.lit(1)).alias("_c"))
+
+
+def values_at_ranks(values: DataFrame, keys: list[str], value: str, wanted: DataFrame,
+                    cuts: DataFrame | None = None, buckets: int = DEFAULT_BUCKETS,
+                    counted: DataFrame | None = None) -> DataFrame:
+    """Value at each wanted 0-based rank of its group, in ascending value order.
+
+    `wanted` has keys + `tag` + `rank`; the result has keys + `tag` + `value`
+    (renamed to `value` whatever the input column is). `cuts` may supply
+    precomputed keys + `_cuts` (from `cut_points`) to save a pass, and
+    `counted` a table from `count_values` to share with other branches.
+    """
+    if counted is None:
+        counted = count_values(values, keys, value, cuts, buckets)
 
     # Bucket sizes are tiny (at most `buckets` rows per group): locate each wanted rank there.
     sizes = counted.groupBy(*keys, "_bucket").agg(F.sum("_c").alias("_bn"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from smogline.functions import fixed_decimals, iso_weekday, weekday_name_es, weekday_name_es_compat
 from smogline.operators.ids import number_rows
 from smogline.operators.joins import join_null_safe
-from smogline.operators.ranks import cut_points, pivot_tags, values_at_ranks
+from smogline.operators.ranks import count_values, cut_points, pivot_tags, values_at_ranks
 from smogline.operators.view import SERIES_KEYS
 from smogline.sources.paths import materialize
 
@@ -135,12 +135,17 @@ def _box_quartiles(stats: DataFrame, keys: list[str], picked: DataFrame) -> Data
     return wide.drop(*tags)
 
 
+def _fenced(boxes: DataFrame) -> DataFrame:
+    iqr = F.col("q3") - F.col("q1")
+    return boxes.withColumn("_lo_f", F.col("q1") - 1.5 * iqr).withColumn("_hi_f", F.col("q3") + 1.5 * iqr)
+
+
+_BOX_COLS = ["n", "q1", "median", "q3"]
+
+
 def _fences(values: DataFrame, boxes: DataFrame, keys: list[str], with_outliers: bool) -> DataFrame:
     # The box columns ride along the whisker aggregation, so the boxes are computed once.
-    box_cols = ["n", "q1", "median", "q3"]
-    iqr = F.col("q3") - F.col("q1")
-    fenced = boxes.withColumn("_lo_f", F.col("q1") - 1.5 * iqr).withColumn("_hi_f", F.col("q3") + 1.5 * iqr)
-    j = join_null_safe(values.select(*keys, "value"), fenced.select(*keys, *box_cols, "_lo_f", "_hi_f"), keys)
+    j = join_null_safe(values.select(*keys, "value"), _fenced(boxes).select(*keys, *_BOX_COLS, "_lo_f", "_hi_f"), keys)
     inside = (F.col("value") >= F.col("_lo_f")) & (F.col("value") <= F.col("_hi_f"))
     aggs = [F.min(F.when(inside, F.col("value"))).alias("lower_whisker"),
             F.max(F.when(inside, F.col("value"))).alias("upper_whisker")]
@@ -148,7 +153,24 @@ def _fences(values: DataFrame, boxes: DataFrame, keys: list[str], with_outliers:
         aggs.append(F.sort_array(F.collect_list(F.when(~inside, F.col("value")))).alias("outliers"))
     else:
         aggs.append(F.count(F.when(~inside, F.lit(1))).alias("outlier_count"))
-    return j.groupBy(*keys, *box_cols).agg(*aggs)
+    return j.groupBy(*keys, *_BOX_COLS).agg(*aggs)
+
+
+def _fences_counted(counted: DataFrame, boxes: DataFrame, keys: list[str]) -> DataFrame:
+    """Whiskers and the ascending outlier list from distinct values and their counts.
+
+    Works on the collapsed table the ranks were found in, so the detail rows
+    are not read a third time; each outlier value is repeated by its count.
+    """
+    j = join_null_safe(counted.select(*keys, "_v", "_c"),
+                       _fenced(boxes).select(*keys, *_BOX_COLS, "_lo_f", "_hi_f"), keys)
+    inside = (F.col("_v") >= F.col("_lo_f")) & (F.col("_v") <= F.col("_hi_f"))
+    outside = F.sort_array(F.collect_list(F.when(~inside, F.struct(F.col("_v").alias("v"),
+                                                                    F.col("_c").cast("int").alias("c")))))
+    return j.groupBy(*keys, *_BOX_COLS).agg(
+        F.min(F.when(inside, F.col("_v"))).alias("lower_whisker"),
+        F.max(F.when(inside, F.col("_v"))).alias("upper_whisker"),
+        F.flatten(F.transform(outside, lambda o: F.array_repeat(o["v"], o["c"]))).alias("outliers"))
 
 
 def weekday_boxplot(view: DataFrame, keys=None, compat: bool = False) -> DataFrame:
@@ -167,9 +189,12 @@ def weekday_boxplot(view: DataFrame, keys=None, compat: bool = False) -> DataFra
     for p, f in (("q1", 0.25), ("median", 0.5), ("q3", 0.75)):
         x = F.least(F.greatest(F.col("n") * F.lit(f) - 0.5, F.lit(0.0)), F.col("n") - 1)
         ranks[f"{p}_lo"], ranks[f"{p}_hi"] = F.floor(x), F.ceil(x)
-    picked = values_at_ranks(wk, gk, "value", _wanted(stats, gk, ranks), cuts=stats)
+    # One collapsed (group, bucket, value, count) table, written once, feeds both the ranks and
+    # the fences: the detail rows are read once more after the summary instead of twice.
+    counted = materialize(count_values(wk, gk, "value", cuts=stats), "series-values")
+    picked = values_at_ranks(wk, gk, "value", _wanted(stats, gk, ranks), counted=counted)
     boxes = _box_quartiles(stats.drop("_cuts"), gk, picked)
-    out = _fences(wk, boxes, gk, with_outliers=True)
+    out = _fences_counted(counted, boxes, gk)
     name = weekday_name_es_compat(F.col("weekday_num")) if compat else weekday_name_es(F.col("weekday_num"))
     return out.select(*keys, "weekday_num", name.alias("day_of_week_es"), "n", "q1", "median", "q3",
                       "lower_whisker", "upper_whisker", "outliers")

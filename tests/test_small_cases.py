@@ -133,6 +133,26 @@ def test_boxplot_one_weekday(spark):
     assert (c.weekday_num, c.day_of_week_es) == (1, "Martes")
 
 
+def test_boxplot_repeated_outliers_match_brute_force(spark):
+    values = [-50, -50, 1, 2, 3, 4, 5, 5, 6, 100, 100, 100, 7.5]
+    monday = [D(2024, 1, 1) + dt.timedelta(minutes=i) for i in range(len(values))]
+    r = SR.weekday_boxplot(series(spark, values, monday)).first()
+    s = sorted(float(v) for v in values)
+    n = len(s)
+
+    def at(p):
+        x = min(max(n * p - 0.5, 0.0), n - 1)
+        lo, hi = s[int(x // 1)], s[-int(-x // 1)]
+        return lo + (hi - lo) * (x - x // 1)
+
+    q1, med, q3 = at(0.25), at(0.5), at(0.75)
+    lo_f, hi_f = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+    inside = [v for v in s if lo_f <= v <= hi_f]
+    assert (r.n, r.q1, r.median, r.q3) == (n, q1, med, q3)
+    assert (r.lower_whisker, r.upper_whisker) == (min(inside), max(inside))
+    assert list(r.outliers) == [v for v in s if v < lo_f or v > hi_f] == [-50.0, -50.0, 100.0, 100.0, 100.0]
+
+
 def test_overview_days(spark):
     df = spark.createDataFrame([(1, "S_1_1", D(2024, 1, 1, 23), 1.0), (1, "S_1_1", D(2024, 1, 3, 1), None),
                                 (2, "S_2_1", D(2024, 1, 3, 1), 2.0)],
