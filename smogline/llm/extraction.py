@@ -17,6 +17,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -170,8 +171,8 @@ def extract_text(pages: DataFrame, weights: dict[str, float] | None = None) -> D
     """
     weights = learn_weights(pages) if weights is None else weights
 
-    @F.pandas_udf("string")
-    def text_of(column: pd.Series) -> pd.Series:
-        return column.map(lambda page: main_text(page, weights), na_action=None)
+    @F.arrow_udf("string")
+    def text_of(column: pa.Array) -> pa.Array:
+        return pa.array([main_text(page.as_py(), weights) for page in column], pa.string())
 
     return pages.withColumn("text", text_of("html")).withColumn("n_chars", F.length("text").cast("bigint"))

@@ -3,8 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from smogline.llm import extraction, mixing, warc
+from smogline.llm import (
+    decontamination,
+    extraction,
+    language,
+    mixing,
+    nearduplicates,
+    neighbours,
+    repeats,
+    suffixtree,
+    toxicity,
+    warc,
+)
 from smogline.sources.paths import new_scratch_dir
 
 
@@ -29,3 +41,48 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     warc.write_archives(_table(spark, folder, "pages"), archive)
     return warc.read_archives(spark, archive).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors found for every fiftieth embedding."""
+    vectors = _table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document belong to benchmark passages, and which items they come from."""
+    found = decontamination.find_contamination(_table(spark, folder, "documents").select("doc_id", "text"),
+                                               _table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", "n_items",
+                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated")
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every page, with text likelihoods learned from the documents."""
+    pages = extraction.extract_text(_table(spark, folder, "pages"))
+    return language.identify_languages(pages, *language.learn_languages(_table(spark, folder, "documents")))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model scores of every document."""
+    return suffixtree.score_texts(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def text_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    network = toxicity.train_network(docs, _table(spark, folder, "labels"))
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    return toxicity.score_toxicity(docs, network).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages that occur more than once."""
+    return repeats.remove_repeats(_table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate class of every document."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return nearduplicates.near_duplicate_classes(docs).drop("text_key")

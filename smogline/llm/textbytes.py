@@ -14,8 +14,9 @@ import numpy as np
 import pyarrow as pa
 
 CHUNK_BYTES = 2 << 20  # text handled at once; a longer single text is a chunk of its own
+CHUNK_ROWS = 1 << 16  # texts handled at once
 
-_RADIX = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
+RADIX = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _BYTE_CODES = np.random.default_rng(20240501).integers(1, 2**63, 256).astype(np.uint64)
 _powers: dict[int, np.ndarray] = {}
 
@@ -44,19 +45,19 @@ class Chunk:
 
 
 def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[Chunk]:
-    """Split a string column into chunks of whole texts; a null counts as an empty text."""
+    """Split a string or binary column into chunks of whole texts; a null counts as an empty text."""
     if isinstance(column, pa.ChunkedArray):
         column = column.combine_chunks()
     if len(column) == 0:
         return
-    column = column.cast(pa.large_string()).fill_null("")
+    column = column.cast(pa.large_binary()).fill_null(b"")
     _, offsets, data = column.buffers()
     offsets = np.frombuffer(offsets, np.int64)[column.offset:column.offset + len(column) + 1]
     data = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
     row = 0
     while row < len(column):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + limit, side="right")) - 1)
-        end = min(end, len(column))
+        end = min(end, row + CHUNK_ROWS, len(column))
         yield Chunk(row, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row])
         row = end
 
@@ -85,8 +86,8 @@ class SpanHasher:
 
     def __init__(self, data: np.ndarray):
         self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(_BYTE_CODES[data] * powers(_RADIX, len(data)), out=self.sums[1:])
-        self.inverse = powers(pow(_RADIX, -1, 2**64), len(data) + 1)
+        np.cumsum(_BYTE_CODES[data] * powers(RADIX, len(data)), out=self.sums[1:])
+        self.inverse = powers(pow(RADIX, -1, 2**64), len(data) + 1)
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
@@ -133,7 +134,7 @@ def run_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
         return np.zeros(0, np.uint64)
     out = np.zeros(len(hashes) - n + 1, np.uint64)
     for i in range(n):
-        out = out * np.uint64(_RADIX) + hashes[i:len(hashes) - n + 1 + i]
+        out = out * np.uint64(RADIX) + hashes[i:len(hashes) - n + 1 + i]
     return mix(out)
 
 
@@ -144,3 +145,13 @@ def whole_runs(first: np.ndarray, n: int) -> np.ndarray:
         return np.zeros(0, bool)
     end_of_text = np.repeat(first[1:], np.diff(first))
     return np.arange(total - n + 1) + n <= end_of_text[:total - n + 1]
+
+
+def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
+    """Minimum of every `width` consecutive values."""
+    done = 1
+    while done < width and len(values):
+        step = min(done, width - done)
+        values = np.minimum(values[:-step], values[step:]) if len(values) > step else values[:0]
+        done += step
+    return values

@@ -25,6 +25,7 @@ MAGIC = b"WARC/1.1\r\n"
 BLANK = b"\r\n\r\n"
 RANGE_BYTES = 8 << 20
 RECORDS_PER_FILE = 20_000
+_HEADER_BYTES = 4096
 REVISIT_FROM_BYTES = 1000
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _ID = re.compile(r"<urn:page:(-?\d+)>")
@@ -87,7 +88,7 @@ def _candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 data = file.read_at(min(end + len(MAGIC) - 1, length) - start, start)
                 at = data.find(MAGIC)
                 while at >= 0:
-                    header = _header(file, start + at, length, data[at:])
+                    header = _header(file, start + at, length, data[at:at + _HEADER_BYTES])
                     size = re.search(rb"\r\nContent-Length: *(\d+)", header or b"", re.IGNORECASE)
                     if size:
                         found.append((start + at, start + at + len(header) + int(size[1]) + 2 * len(BLANK)))
@@ -97,12 +98,12 @@ def _candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _header(file, offset: int, length: int, known: bytes) -> bytes | None:
     """The header of a record without the blank line; None if the file has no blank line any more."""
-    size = 4096
-    head = known[:size]
+    head, size = known, _HEADER_BYTES
     while BLANK not in head:
         if offset + len(head) >= length:
             return None
-        head, size = file.read_at(min(size, length - offset), offset), size * 4
+        size *= 4
+        head = file.read_at(min(size, length - offset), offset)
     return head[:head.index(BLANK)]
 
 
@@ -116,7 +117,7 @@ def record_offsets(files: DataFrame) -> DataFrame:
     """
     ranges = files.where("length > 0").select(
         "path", "length", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(RANGE_BYTES))).alias("start"))
-    found = (ranges.repartition("path", "start")
+    found = (ranges.repartition(_tasks(files), "path", "start")
              .mapInPandas(_candidates, "path string, offset bigint, next bigint"))
     in_file = Window.partitionBy("path").orderBy("offset")
     gap = F.coalesce(F.lag("next").over(in_file) != F.col("offset"), F.lit(False)).cast("int")
@@ -138,6 +139,11 @@ def record_offsets(files: DataFrame) -> DataFrame:
             .select("path", "offset", "next"))
 
 
+def _tasks(files: DataFrame) -> int:
+    """Number of ranges in the files, so that each becomes a task of its own."""
+    return files.agg(F.sum(F.ceil(F.col("length") / RANGE_BYTES))).first()[0] or 1
+
+
 def _records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     rows, held = [], 0
     for batch in batches:
@@ -178,6 +184,6 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
              .select("path", "length"))
     records = record_offsets(files)
     near = F.floor(F.col("offset") / RANGE_BYTES)
-    return (records.repartition("path", near).sortWithinPartitions("path", "offset")
+    return (records.repartition(_tasks(files), "path", near).sortWithinPartitions("path", "offset")
             .mapInPandas(_records, "page_id bigint, url string, record_type string, refers_to bigint, "
                                    "payload_digest string, payload_bytes bigint, payload binary"))
