@@ -1,4 +1,4 @@
-"""Join helpers: null-safe keys and size-checked broadcasts."""
+"""Joins on keys that may be null."""
 
 from __future__ import annotations
 
@@ -7,21 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension-like tables (stations, monitors, catalogs, per-series summaries)
-# are broadcast only after a row count shows they are at most this large.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """`broadcast(df)` when it has at most `max_rows` rows, else `df` unchanged.
-
-    The check reads at most `max_rows + 1` rows; beyond the bound the join
-    is left to the planner (shuffle join, adaptive skew handling).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Equi-join on `keys` where null matches null (series with null names).

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smogline import schemas as S
-from smogline.operators.joins import bounded_broadcast
 from smogline.operators.view import SERIES_KEYS
 
 
@@ -104,7 +103,7 @@ def station_inventory(measurements: DataFrame, stations: DataFrame) -> DataFrame
         F.count_distinct("report_type").alias("report_types"),
         F.min("timestamp").alias("first_ts"), F.max("timestamp").alias("last_ts"))
     st = stations.groupBy("station_id").agg(F.max("station_name").alias("station_name"))
-    return inv.join(bounded_broadcast(st), "station_id", "left").select(
+    return inv.join(st, "station_id", "left").select(
         "station_id", "station_name", "monitors", "rows", "null_values", "report_types", "first_ts", "last_ts")
 
 

@@ -37,6 +37,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def write_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which exists either fully or not at all."""
+    fs, jpath = _fs_path(spark, path)
+    fs.create(jpath, True).close()
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in `path`; none if it does not exist."""
+    fs, jpath = _fs_path(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(jpath)) if fs.exists(jpath) else []
+
+
 def remove_own_dir(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created itself (staging output)."""
     fs, jpath = _fs_path(spark, path)
