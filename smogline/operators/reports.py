@@ -29,8 +29,12 @@ STATUSES = ["bad_name", "bad_json", "not_array", "bad_row", "no_measurements", "
 MONITOR_PREFIX = "S_"
 
 
+_STRICT = {"allowSingleQuotes": "false"}
+
+
 def _get(m: Column, key: str) -> Column:
-    return F.try_element_at(m, F.lit(key))
+    """The value under `key`; of a key given more than once, the last."""
+    return F.try_element_at(F.map_values(F.map_filter(m, lambda k, _: k == key)), F.lit(-1))
 
 
 def _monitor_entries(row: Column) -> Column:
@@ -77,33 +81,32 @@ def parse_reports(files: DataFrame) -> DataFrame:
     """
     body = F.col("body")
     first = F.regexp_extract(body, r"^\s*(\S)", 1)
-    env = F.when(first == "{", F.from_json(body, S.REPORT_ENVELOPE_JSON))
+    env = F.when(first == "{", F.from_json(body, S.REPORT_ENVELOPE_JSON, _STRICT))
+    # A parser stops after the first document, so one is put behind the body: only a complete body gives two.
+    one_document = F.size(F.from_json(F.concat(F.lit("["), body, F.lit(",0]")), S.REPORT_ELEMENTS_JSON, _STRICT)) == 2
 
     def _array_under(key: str) -> Column:
         v = _get(F.col("_env"), key)
-        return F.when(F.ltrim(v).startswith("["), v)
+        # In a map an array and a text that looks like one are the same.
+        is_array = F.from_json(body, f"struct<`{key}`: {S.REPORT_ELEMENTS_JSON}>", _STRICT)[key].isNotNull()
+        return F.when(F.ltrim(v).startswith("[") & is_array, v)
 
-    arr_text = F.when(first == "[", body).when(
+    arr_text = F.when(~one_document, F.lit(None)).when(first == "[", body).when(
         first == "{", F.coalesce(*[_array_under(k) for k in ENVELOPE_KEYS])
     )
-    trimmed = F.trim(body)
-    scalar_ok = F.try_parse_json(body).isNotNull() | trimmed.isin("NaN", "Infinity", "-Infinity")
 
     files = spread(files.filter(F.col("file_name").endswith(".json")))
     parsed = (files
               .withColumn("station_id", file_station_id(F.col("file_name")))
-              .withColumn("_first", first)
+              .withColumn("_valid", F.coalesce(one_document, F.lit(False)))
               .withColumn("_env", env)
               .withColumn("_arr", arr_text)
-              .withColumn("rows", F.from_json(F.col("_arr"), S.REPORT_ROWS_JSON)))
+              .withColumn("rows", F.from_json(F.col("_arr"), S.REPORT_ROWS_JSON, _STRICT)))
     rows = F.col("rows")
     needs_elements = F.col("_arr").isNotNull() & (rows.isNull() | F.exists(rows, lambda r: r.isNull()))
     parsed = parsed.withColumn(
-        "elements", F.when(needs_elements, F.from_json(F.col("_arr"), S.REPORT_ELEMENTS_JSON))
+        "elements", F.when(needs_elements, F.from_json(F.col("_arr"), S.REPORT_ELEMENTS_JSON, _STRICT))
     )
-    valid_json = (F.when(F.col("_first") == "[", rows.isNotNull() | F.col("elements").isNotNull())
-                  .when(F.col("_first") == "{", F.col("_env").isNotNull())
-                  .otherwise(scalar_ok))
     bad_row = F.col("elements").isNotNull()
 
     good = F.filter(rows, lambda r: parse_day_first(_get(r, "datetime")).isNotNull())
@@ -114,7 +117,7 @@ def parse_reports(files: DataFrame) -> DataFrame:
     has_long = F.exists(rows, lambda r: (F.size(_monitor_keys(r)) > 0)
                         & parse_day_first(_get(r, "datetime")).isNotNull())
     status = (F.when(F.col("station_id").isNull(), "bad_name")
-              .when(~valid_json, "bad_json")
+              .when(~F.col("_valid"), "bad_json")
               .when(F.col("_arr").isNull(), "not_array")
               .when(bad_row, "bad_row")
               .when(~has_long, "no_measurements")
@@ -127,7 +130,7 @@ def parse_reports(files: DataFrame) -> DataFrame:
             .withColumn("valid_rows", F.when(usable, n_valid).otherwise(0).cast("int"))
             .withColumn("measurements", F.when(usable, n_long).otherwise(0).cast("int"))
             .withColumn("monitors", F.when(usable, n_codes).otherwise(0).cast("int"))
-            .drop("_first", "_env"))
+            .drop("_valid", "_env"))
 
 
 def files_with_status(parsed: DataFrame, statuses: list[str], *cols: str) -> DataFrame:
@@ -247,10 +250,14 @@ def quarantine_report_rows(parsed: DataFrame) -> DataFrame:
     whole = (files_with_status(parsed, ["bad_name", "bad_json", "not_array"], "file_name", "status")
              .select("file_name", F.lit(None).cast("int").alias("row_pos"), F.col("status").alias("reason"),
                      F.lit(None).cast("string").alias("datetime")))
-    rejected = (parsed.select("file_name", F.posexplode(F.when(F.col("status") == "bad_row", F.col("elements")))
-                              .alias("row_pos", "_el"))
-                .withColumn("_obj", F.when(F.ltrim("_el").startswith("{"),
-                                           F.from_json(F.col("_el"), S.REPORT_ENVELOPE_JSON)))
+    # Among the elements as text, an object and a text that looks like one are the same.
+    bad = F.col("status") == "bad_row"
+    rejected = (parsed.select("file_name", F.when(bad, F.from_json("_arr", "array<variant>", _STRICT)).alias("_typed"),
+                              F.posexplode(F.when(bad, F.col("elements"))).alias("row_pos", "_el"))
+                .withColumn("_is_object", F.coalesce(
+                    F.schema_of_variant(F.get("_typed", F.col("row_pos"))).startswith("OBJECT"),
+                    F.ltrim("_el").startswith("{")))
+                .withColumn("_obj", F.when(F.col("_is_object"), F.from_json(F.col("_el"), S.REPORT_ENVELOPE_JSON, _STRICT)))
                 .select("file_name", F.col("row_pos").cast("int"),
                         F.when(F.col("_obj").isNull(), "not_object").otherwise("file_rejected").alias("reason"),
                         _get(F.col("_obj"), "datetime").alias("datetime")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pandas as pd
 import pytest
 
+from smogline.operators import reports as R
 from smogline.plans import ingest
 from tests.compare import assert_same_rows
 from tests.report_model import analyse, station_name
@@ -99,3 +100,25 @@ def test_duplicate_keys(spark, case):
                                            "distinct_values", "winner_value"])
     actual = ingest.duplicate_keys_in_reports(spark, str(root)).toPandas()
     assert_same_rows(actual, expected.astype(object), ["station_id", "monitor_code", "timestamp"])
+
+
+ROW = '{"datetime":"01-02-2023 01:00","S_1_1":"5"}'
+
+
+@pytest.mark.parametrize("body", [
+    f"[{ROW}]", f"[{ROW}] x", f"[{ROW}]]", f'{{"data":[{ROW}]}} {{"a":1}}', "[{'datetime':'01-02-2023 01:00','S_1_1':'5'}]",
+    '{"data": "[{}]"}', f'{{"data": "[x]", "Data": [{ROW}]}}', '[{"datetime":"x","datetime":"01-02-2023 02:00","S_1_1":1,"S_1_1":2}]',
+    f'{{"data":[{ROW}],"data":[{ROW},{ROW}]}}', f'[{ROW},"{{}}"]', '[{"datetime":"01-02-2023 02:00","S_1_1":NaN}]', "NaN", "5", '"[]"',
+    "", " ", "null", "[1,]", f'{{"data":[{ROW}]', f'  {{"records" : [ {ROW} ]}}  \n'])
+def test_bodies_are_read_like_json(spark, body):
+    """Made-up bodies: what Python's json module accepts is accepted, and nothing else."""
+    files = spark.createDataFrame([("1_a.json", body)], "file_name string, body string")
+    parsed = R.parse_reports(files)
+    expected = analyse("1_a.json", body)
+    got = R.file_load_report(parsed).first().asDict()
+    assert got == {k: expected[k] for k in got}
+    long = {(r.row_pos, r.monitor_code, r.timestamp, r.value) for r in R.report_long_rows(parsed).collect()}
+    assert long == {(r["row_pos"], r["monitor_code"], r["timestamp"], r["value"]) for r in expected["long"]}
+    reasons = [r.reason for r in R.quarantine_report_rows(parsed).orderBy("row_pos").collect()]
+    if expected["elements"] is not None:
+        assert reasons == ["file_rejected" if isinstance(e, dict) else "not_object" for e in expected["elements"]]
