@@ -1,5 +1,6 @@
-"""Command-line entry points for the three jobs, for `spark-submit` or `python -m`.
+"""Command-line entry points, for `spark-submit` or `python -m`.
 
+    python -m smogline.cli catalogs --stations stations.json --codes codes.json --tables /data/airnet
     python -m smogline.cli download --tables /data/airnet --landing /data/landing
     python -m smogline.cli load --reports /landing/reports --tables /data/airnet --store /data/store
     python -m smogline.cli report --store /data/store --out /data/out [--station NAME --monitor NAME]
@@ -15,10 +16,11 @@ from pyspark.sql import SparkSession
 
 from smogline.operators import series as SR
 from smogline.operators.overview import filter_options, load_summary, overview_stats
-from smogline.operators.view import enrich_measurements, series_facts
+from smogline.operators.view import enrich_measurements, select_first_series, series_facts
 from smogline.plans import download, loading
 from smogline.plans.analytics import series_outputs
 from smogline.sources import tables as T
+from smogline.sources.catalogs import import_catalogs
 from smogline.sources.landing import read_landed, scan_report_files
 
 
@@ -38,13 +40,18 @@ def _download(spark: SparkSession, args) -> None:
     log.groupBy("ok").count().show()
 
 
+def _catalogs(spark: SparkSession, args) -> None:
+    import_catalogs(spark, args.stations, args.codes, args.tables)
+
+
 def _report(spark: SparkSession, args) -> None:
     t = T.scan_tables(spark, args.store)
     view = enrich_measurements(t["measurements"], t["stations"], t["monitors"])
     overview_stats(t["measurements"]).write.mode("overwrite").parquet(f"{args.out}/overview")
     filter_options(view).write.mode("overwrite").parquet(f"{args.out}/filter_options")
-    if args.station and args.monitor:
-        chosen = series_facts(t["measurements"], t["stations"], t["monitors"], args.station, args.monitor)
+    if args.station or args.monitor:
+        chosen = (series_facts(t["measurements"], t["stations"], t["monitors"], args.station, args.monitor)
+                  if args.station and args.monitor else select_first_series(view, args.station, args.monitor))
         series_outputs(chosen).write.mode("overwrite").parquet(f"{args.out}/series_report")
     else:
         SR.stats_table(SR.describe_series(view)).write.mode("overwrite").parquet(f"{args.out}/stats_table")
@@ -60,6 +67,10 @@ def main(argv: list[str] | None = None) -> None:
     d.add_argument("--tables", required=True, help="folder with run_settings and station_catalog")
     d.add_argument("--landing", required=True, help="landing table to write")
     d.add_argument("--concurrency", type=int, default=8)
+    c = sub.add_parser("catalogs", help="import the two JSON catalog documents")
+    c.add_argument("--stations", required=True, help="station document: names and monitor codes to request")
+    c.add_argument("--codes", required=True, help="code document: labels and units")
+    c.add_argument("--tables", required=True, help="folder to write station_catalog and code_labels to")
     ld = sub.add_parser("load", help="load landed reports into the store")
     src = ld.add_mutually_exclusive_group(required=True)
     src.add_argument("--reports", help="folder of raw *.json report files")
@@ -75,7 +86,7 @@ def main(argv: list[str] | None = None) -> None:
     r.add_argument("--monitor")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"smogline-{args.job}").getOrCreate()
-    {"download": _download, "load": _load, "report": _report}[args.job](spark, args)
+    {"download": _download, "load": _load, "report": _report, "catalogs": _catalogs}[args.job](spark, args)
 
 
 if __name__ == "__main__":

@@ -15,7 +15,7 @@ import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smogline.functions import from_ticks, json_string_list, minute_text, parse_iso_minute, to_ticks
@@ -31,6 +31,18 @@ DEFAULTS = {"granularity_minutes": 60, "report_type": "Average", "take": 0, "pag
             "max_attempts": 3, "sleep_seconds": 2}
 
 
+def service_address(host: Column, path: Column) -> Column:
+    """`path` itself if it is a whole address, else host and path."""
+    apart = F.when(host.endswith("/") | path.startswith("/"), "").otherwise("/")
+    return F.when(path.rlike("^https?://"), path).otherwise(F.concat(host, apart, path))
+
+
+def target_address(url: Column) -> Column:
+    """An address that can be called: with a scheme, and one slash between host and path."""
+    url = F.when(url.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), url).otherwise(F.concat(F.lit("http://"), url))
+    return F.regexp_replace(url, "^([^/]+//[^/]+)/+", "$1/")
+
+
 def plan_requests(selected: DataFrame, runs: DataFrame) -> DataFrame:
     """One request per run and known station.
 
@@ -39,13 +51,13 @@ def plan_requests(selected: DataFrame, runs: DataFrame) -> DataFrame:
     """
     r = runs.select(
         "run_id",
-        F.concat(F.coalesce("host", F.lit(DEFAULT_HOST)), F.coalesce("base_url", F.lit(DEFAULT_PATH))).alias("url"),
+        service_address(F.coalesce("host", F.lit(DEFAULT_HOST)), F.coalesce("base_url", F.lit(DEFAULT_PATH))).alias("url"),
         to_ticks(parse_iso_minute(F.col("period_from"))).alias("from_ticks"),
         to_ticks(parse_iso_minute(F.col("period_to"))).alias("to_ticks"),
         *[F.coalesce(F.col(c), F.lit(v)).alias(c) for c, v in DEFAULTS.items()],
     )
     names = F.when(F.col("station_name") != "", json_string_list(F.array("station_name")))
-    return (selected.join(F.broadcast(r), "run_id")
+    return (selected.join(r, "run_id")
             .select("run_id", "station_id", "url", "from_ticks", "to_ticks",
                     json_string_list(F.col("monitors")).alias("monitor_ids"),
                     names.alias("station_names"),
@@ -76,6 +88,27 @@ def request_params(req: dict) -> dict[str, str]:
     return params
 
 
+def request_urls(requests: DataFrame) -> DataFrame:
+    """(run_id, station_id, url): the complete address each planned request calls.
+
+    The parameters are those of `request_params`, form-encoded.
+    """
+    def encoded(value: Column) -> Column:
+        # url_encode keeps "*" and encodes "~"; the fetch does it the other way round.
+        return F.replace(F.replace(F.url_encode(value), F.lit("*"), F.lit("%2A")), F.lit("%7E"), F.lit("~"))
+
+    minutes = F.col("granularity_minutes").cast("string")
+    values = {"ListStationId": F.concat(F.lit("["), F.col("station_id").cast("string"), F.lit("]")),
+              "ListMonitorIds": F.col("monitor_ids"), "FDate": F.col("from_ticks").cast("string"),
+              "TDate": F.col("to_ticks").cast("string"), "TB": F.concat(F.lit('["'), minutes, F.lit('"]')),
+              "ToTB": minutes, "ReportType": F.col("report_type"), "first": F.lit("true"),
+              "take": F.col("take").cast("string"), "skip": F.lit("0"), "page": F.lit("1"),
+              "pageSize": F.col("page_size").cast("string"), "ListStationsNames": F.col("station_names")}
+    pairs = [F.concat(F.lit(f"{name}="), encoded(value)) for name, value in values.items()]
+    return requests.select("run_id", "station_id", F.concat(
+        target_address(F.col("url")), F.lit("?"), F.concat_ws("&", *pairs)).alias("url"))
+
+
 def landing_names(requests: DataFrame) -> DataFrame:
     """Add file_name `<id>_<name>_<from>_to_<to>.json` decoded from the ticks.
 
@@ -110,10 +143,16 @@ FETCH_SCHEMA = ("run_id bigint, station_id bigint, file_name string, status int,
                 "ok boolean, body string, error string")
 
 
+# Bodies a task gathers before it passes them on.
+HELD_CHARS = 8_000_000
+
+
 def _fetch_partition(transport: Transport, sleep: Callable[[float], None]):
+    columns = ["run_id", "station_id", "file_name", "status", "attempts", "ok", "body", "error"]
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
+            out, held = [], 0
             for req in pdf.to_dict("records"):
                 attempts, status, body, error = 0, None, None, None
                 limit = int(req["max_attempts"])
@@ -133,8 +172,11 @@ def _fetch_partition(transport: Transport, sleep: Callable[[float], None]):
                             "file_name": req["file_name"], "status": status, "attempts": attempts,
                             "ok": ok, "body": body if ok else None,
                             "error": error if attempts > 0 else "no attempts allowed"})
-            yield pd.DataFrame(out, columns=["run_id", "station_id", "file_name", "status", "attempts",
-                                             "ok", "body", "error"])
+                held += len(out[-1]["body"] or "")
+                if held > HELD_CHARS:
+                    yield pd.DataFrame(out, columns=columns)
+                    out, held = [], 0
+            yield pd.DataFrame(out, columns=columns)
     return run
 
 
@@ -149,4 +191,5 @@ def fetch_reports(requests: DataFrame, transport: Transport | None = None, concu
     """
     transport = transport or HttpTransport()
     named = requests if "file_name" in requests.columns else landing_names(requests)
+    named = named.withColumn("url", target_address(F.col("url")))
     return named.repartition(concurrency).mapInPandas(_fetch_partition(transport, sleep), FETCH_SCHEMA)

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smogline.operators.joins import bounded_broadcast
 
 SERIES_KEYS = ["station_name", "monitor_name"]
 
@@ -22,18 +21,21 @@ def enrich_measurements(measurements: DataFrame, stations: DataFrame, monitors:
 
     Only the needed fact columns are read and the null filter reaches the
     Parquet scan. Dimensions are reduced to one row per key, so a fact is
-    never duplicated, and broadcast after a size check.
+    never duplicated; the planner broadcasts them as long as they are small.
     """
     facts = (measurements.filter(F.col("value").isNotNull())
              .select("id", "timestamp", "value", "station_id", "monitor_code", "report_type"))
+    return add_names(facts, stations, monitors).select(
+        "id", "timestamp", "value", "station_id", "station_name", "monitor_code", "monitor_name", "unit", "report_type")
+
+
+def add_names(facts: DataFrame, stations: DataFrame, monitors: DataFrame) -> DataFrame:
+    """`facts` with station_name, monitor_name and unit; null where the dimension row is missing."""
     st = stations.groupBy("station_id").agg(F.max("station_name").alias("station_name"))
     mo = (monitors.groupBy("monitor_code")
           .agg(F.max_by(F.struct("monitor_name", "unit"), F.col("monitor_id")).alias("_m"))
           .select("monitor_code", F.col("_m.monitor_name").alias("monitor_name"), F.col("_m.unit").alias("unit")))
-    view = (facts.join(bounded_broadcast(st), "station_id", "left")
-            .join(bounded_broadcast(mo), "monitor_code", "left"))
-    return view.select("id", "timestamp", "value", "station_id", "station_name", "monitor_code",
-                       "monitor_name", "unit", "report_type")
+    return facts.join(st, "station_id", "left").join(mo, "monitor_code", "left")
 
 
 def select_series(view: DataFrame, station: str | None = None, monitor: str | None = None) -> DataFrame:
@@ -53,10 +55,17 @@ def select_series(view: DataFrame, station: str | None = None, monitor: str | No
             .drop("_s", "_m"))
 
 
-def select_first_series(view: DataFrame) -> DataFrame:
-    """The view's rows of the first series that has data (smallest names, both non-null)."""
-    first = (view.filter(F.col("station_name").isNotNull() & F.col("monitor_name").isNotNull())
-             .agg(F.min(F.struct("station_name", "monitor_name")).alias("_f"))
+def select_first_series(view: DataFrame, station: str | None = None, monitor: str | None = None) -> DataFrame:
+    """The view's rows of the first series that has data (smallest names, both non-null).
+
+    A name that is given is kept, and the other one is chosen to fit it.
+    """
+    named = view.filter(F.col("station_name").isNotNull() & F.col("monitor_name").isNotNull())
+    if station is not None:
+        named = named.filter(F.col("station_name") == station)
+    if monitor is not None:
+        named = named.filter(F.col("monitor_name") == monitor)
+    first = (named.agg(F.min(F.struct("station_name", "monitor_name")).alias("_f"))
              .select(F.col("_f.station_name").alias("_s"), F.col("_f.monitor_name").alias("_m")))
     return (view.join(F.broadcast(first), (F.col("station_name") == F.col("_s")) & (F.col("monitor_name") == F.col("_m")))
             .drop("_s", "_m"))

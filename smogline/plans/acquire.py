@@ -39,6 +39,11 @@ def plan_requests(spark: SparkSession, root: str) -> DataFrame:
     return _planned(spark, root).select(*PLAN_COLUMNS)
 
 
+def request_urls(spark: SparkSession, root: str) -> DataFrame:
+    """The complete address of each planned download."""
+    return RQ.request_urls(_planned(spark, root))
+
+
 def landing_names(spark: SparkSession, root: str) -> DataFrame:
     return RQ.landing_names(_planned(spark, root)).select("run_id", "station_id", "file_name")
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smogline.operators import history as H
 from smogline.operators import overview as O
 from smogline.operators import series as SR
+from smogline.operators.view import add_names as enriched
 from smogline.operators.view import first_options, select_first_series, series_facts
-from smogline.operators.view import select_series as _select_series
 from smogline.plans.common import table, view
 from smogline.sources.catalogs import monitor_catalog as _monitor_catalog
 from smogline.sources.catalogs import station_catalog_rows as _catalog_rows
@@ -103,6 +104,21 @@ def series_gaps(spark: SparkSession, root: str) -> DataFrame:
     return O.series_gaps(table(spark, root, "measurements"))
 
 
+def period_summary(spark: SparkSession, root: str) -> DataFrame:
+    return H.period_summary(table(spark, root, "measurements"))
+
+
+def regular_hourly_series(spark: SparkSession, root: str) -> DataFrame:
+    return H.regular_hourly_series(table(spark, root, "measurements"))
+
+
+def suspect_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Stored readings that can't be real, with the names of their station and monitor."""
+    suspects = H.suspect_readings(table(spark, root, "measurements"))
+    return enriched(suspects, table(spark, root, "stations"), table(spark, root, "monitors")).select(
+        *suspects.columns, "station_name", "monitor_name", "unit")
+
+
 def station_inventory(spark: SparkSession, root: str) -> DataFrame:
     return O.station_inventory(table(spark, root, "measurements"), table(spark, root, "stations"))
 
@@ -170,9 +186,9 @@ def all_series_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def series_report(spark: SparkSession, root: str, station: str | None = None, monitor: str | None = None) -> DataFrame:
-    """The full report of one selection (the first series with data when no names are given)."""
-    if station is None and monitor is None:
-        return series_outputs(select_first_series(view(spark, root)))
+    """The full report of one selection; a name left out is that of the first series with data."""
+    if station is None or monitor is None:
+        return series_outputs(select_first_series(view(spark, root), station, monitor))
     chosen = series_facts(table(spark, root, "measurements"), table(spark, root, "stations"),
                           table(spark, root, "monitors"), station, monitor)
     return series_outputs(chosen)
@@ -187,4 +203,4 @@ def dashboard_snapshot(spark: SparkSession, root: str) -> DataFrame:
         "overview", label=F.col("_o.label"), text=F.col("_o.text"))
     options = _long(O.filter_options(v), "option", position=F.col("position"), label=F.col("dimension"),
                     text=F.col("option"))
-    return overview.unionByName(options).unionByName(series_outputs(_select_series(v)))
+    return overview.unionByName(options).unionByName(series_outputs(select_first_series(v)))

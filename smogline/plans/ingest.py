@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from smogline.functions import file_station_id, file_station_name, file_station_name_compat
 from smogline.operators import reports as R
 from smogline.operators.catalog import label_monitors as _label_monitors
+from smogline.operators.history import reading_revisions as _reading_revisions
 from smogline.plans.common import table
 from smogline.sources.catalogs import monitor_catalog
 from smogline.sources.paths import new_scratch_dir
@@ -99,3 +100,8 @@ def duplicate_keys_in_reports(spark: SparkSession, root: str) -> DataFrame:
 
 def report_landing_lag(spark: SparkSession, root: str) -> DataFrame:
     return R.report_landing_lag(table(spark, root, "report_files"))
+
+
+def reading_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """How the reports restated readings: each value a changed reading has had."""
+    return _reading_revisions(_long(spark, root), table(spark, root, "report_files"))

@@ -4,20 +4,20 @@ Two layouts are supported:
 
 * a folder of raw `.json` files, as a downloader writes them
   (`scan_report_files`);
-* a Parquet landing table `(file_name, body, landed_at)` bucketed by a hash
-  of the file name (`land_reports`). Landing replaces a body by name only:
-  the buckets touched by a batch are rewritten, every other bucket stays.
+* a Parquet landing table `(file_name, body, landed_at)` to which each batch
+  is appended (`land_reports`); reading it gives the latest body per name.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogline.sources.paths import new_scratch_dir, path_exists, remove_own_dir
-
-LANDING_BUCKETS = 64
-_BUCKET = "name_bucket"
+from smogline.operators.joins import join_null_safe
+from smogline.sources.paths import path_exists
 
 
 def scan_report_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,40 +35,27 @@ def scan_report_files(spark: SparkSession, folder: str) -> DataFrame:
     return raw.select(name.alias("file_name"), F.col("value").alias("body")).filter(F.col("file_name").endswith(".json"))
 
 
-def _bucket(name: F.Column) -> F.Column:
-    return F.pmod(F.xxhash64(name), F.lit(LANDING_BUCKETS)).cast("int")
-
-
 def land_reports(spark: SparkSession, responses: DataFrame, landing: str) -> None:
     """Store response bodies unchanged under their file names.
 
     `responses` has (file_name, body, landed_at); for a name given more than
-    once the body with the latest `landed_at` wins, and it replaces any body
-    stored earlier under that name. Bodies are never parsed.
+    once the body with the latest `landed_at` wins, here and over batches.
+    The batch is added to the landing table, and files landed earlier are not
+    touched. Bodies are never parsed.
     """
-    batch = (responses.groupBy("file_name")
-             .agg(F.max_by(F.struct("body", "landed_at"), F.struct("landed_at", "body")).alias("_w"))
-             .select("file_name", "_w.body", "_w.landed_at")
-             .withColumn(_BUCKET, _bucket(F.col("file_name"))))
-    if path_exists(spark, landing):
-        stored = spark.read.schema("file_name string, body string, landed_at timestamp_ntz, name_bucket int").parquet(landing)
-        touched = batch.select(_BUCKET).distinct()
-        kept = (stored.join(touched, _BUCKET, "left_semi")
-                .join(batch.select("file_name"), "file_name", "left_anti")
-                .select("file_name", "body", "landed_at", _BUCKET))
-        merged = kept.unionByName(batch)
-    else:
-        merged = batch
-    staging = new_scratch_dir(spark, "landing-stage")
-    try:
-        merged.write.mode("errorifexists").partitionBy(_BUCKET).parquet(staging)
-        (spark.read.parquet(staging).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(_BUCKET).parquet(landing))
-    finally:
-        remove_own_dir(spark, staging)
+    (responses.groupBy("file_name")
+     .agg(F.max_by(F.struct("body", "landed_at"), F.struct("landed_at", "body")).alias("_w"))
+     .select("file_name", "_w.body", "_w.landed_at", F.lit(f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}").alias("batch"))
+     .write.mode("append").parquet(landing))
 
 
 def read_landed(spark: SparkSession, landing: str) -> DataFrame:
-    """(file_name, body, landed_at) of a landing table."""
-    return (spark.read.schema("file_name string, body string, landed_at timestamp_ntz, name_bucket int")
-            .parquet(landing).select("file_name", "body", "landed_at"))
+    """(file_name, body, landed_at) of a landing table: the latest body of each name.
+
+    The latest copies are found from the names and times alone, so the
+    bodies are only moved if the list of names is too long to broadcast.
+    """
+    stored = spark.read.schema("file_name string, body string, landed_at timestamp_ntz, batch string").parquet(landing)
+    latest = stored.groupBy("file_name").agg(F.max(F.struct("landed_at", "batch")).alias("_w")).select("file_name", "_w.*")
+    keys = ["file_name", "landed_at", "batch"]
+    return join_null_safe(stored, latest, keys, "left_semi").select("file_name", "body", "landed_at")
