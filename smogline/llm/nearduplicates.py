@@ -14,10 +14,11 @@ point can matter, so a signature costs little more than one point a
 shingle.
 
 Texts with equal words are one text from the start. Texts that agree in a
-band of slots meet in a bucket. Large buckets are not paired up: each round
-compares one member of every class found so far with the bucket's centre
-and with its neighbour in signature order, until a round connects nothing
-new. Only counted overlaps make a link.
+band of slots meet in a bucket. Buckets are not simply paired up: at first
+each text is compared with the bucket's centre and with the text most like
+it in further bands, which connects most classes. Then only texts of a
+bucket that are still in different classes are compared, until nothing new
+connects. Only counted overlaps make a link.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ from smogline.sources.paths import materialize
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_SLOTS = 16, 4
-PAIRED_BUCKET = 8  # up to this size all pairs of a bucket are compared
+APART = 20_000  # up to so many pairs of different classes in a bucket are all compared
 _BITS = np.uint64(48)
 
 
@@ -130,15 +131,45 @@ def overlap(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(scores, pa.float64())
 
 
-def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, rounds: int = 6) -> DataFrame:
-    """The class of each row of `docs` (doc_id, text): doc_id, text_key, class_id, class_size.
+def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """The class of each row of `docs` (doc_id, text): doc_id, class_id, class_size.
 
     class_id is the smallest doc_id of the class, class_size its number of
     rows. Texts with the same words are near duplicates, as are texts
     without words that are equal; a null or empty text, and one that
     resembles no other, is a class of its own. Repeated rows are copies.
-    text_key is a hash of the text.
     """
+    found = _labelled(docs, similarity)
+    classes = found.where("label is not null").groupBy("label").agg(
+        F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
+    return (found.join(classes, "label", "left")
+            .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
+                    F.coalesce("class_size", F.lit(1)).alias("class_size")))
+
+
+def keep_one_of_each(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """`docs` without all but one row of each near-duplicate class: the one with the smallest doc_id.
+
+    Of rows with the same doc_id and text one stays. A row without a doc_id
+    stays only if its class has no other. Null and empty texts all stay.
+    """
+    found = _labelled(docs, similarity).where("label is not null")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    kept = found.groupBy("label").agg(F.min(row).alias("kept"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    gone = found.join(kept, "label").groupBy("doc_id", "text_key").agg(
+        F.first(row != F.col("kept")).alias("_gone"), F.count(F.lit(1)).alias("_rows")).where("_gone or _rows > 1")
+    gone = materialize(gone.withColumnsRenamed({"doc_id": "_doc", "text_key": "_key"}), "copies")
+    same = (F.coalesce("doc_id", F.lit(-1)) == F.coalesce("_doc", F.lit(-1))) & (F.xxhash64("text") == F.col("_key"))
+    kept = docs.join(gone.where("_gone"), same, "left_anti")
+    repeated = gone.where("not _gone")
+    if repeated.isEmpty():
+        return kept
+    one = kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, same, "left_anti").union(one)
+
+
+def _labelled(docs: DataFrame, similarity: float) -> DataFrame:
+    """doc_id, text_key (hash of the text) and label of the class of each row, null for an empty text."""
     bands = F.array(*[F.xxhash64(*[F.col("signature")[b * BAND_SLOTS + i] for i in range(BAND_SLOTS)], F.lit(b))
                       for b in range(BANDS)])
     text_key = F.xxhash64("text")
@@ -151,82 +182,79 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY, roun
 
     nodes = (signed.where("worded").groupBy("node")
              .agg(F.min(F.struct("doc_id", "text_key")).alias("source"), F.first("signature").alias("signature")))
-    buckets = nodes.select("node", "source", F.xxhash64("signature").alias("place"), F.explode(bands).alias("bucket"))
-    buckets = (buckets.withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("bucket"))).where("size > 1"))
-    buckets = materialize(buckets, "bag-buckets")
-    weight = buckets.groupBy("node").agg(F.sum("size").alias("weight"), F.first("source").alias("source"))
-    weight = materialize(weight, "bag-weights")
+    # Within a bucket, texts that agree in further bands lie side by side.
+    others = F.array(*[F.get("bands", (F.col("band") + step) % BANDS) for step in (1, 6, 11)])
+    buckets = (nodes.select("node", "source", bands.alias("bands")).select("*", F.posexplode("bands").alias("band", "bucket"))
+               .select("node", "source", others.alias("place"), "bucket"))
+    buckets = materialize(buckets.withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("bucket")))
+                          .where("size > 1"), "bag-buckets")
+    nodes = materialize(buckets.groupBy("node").agg(F.sum("size").alias("weight"), F.first("source").alias("source")),
+                        "bag-nodes")
+    sources = nodes.select("node", F.col("source.doc_id").alias("_doc"), F.col("source.text_key").alias("_key"))
     texts = docs.select("doc_id", text_key.alias("text_key"), "text").join(
-        weight.select("node", F.col("source.doc_id").alias("_doc"), F.col("source.text_key").alias("_key")),
-        (F.coalesce("doc_id", F.lit(-1)) == F.coalesce("_doc", F.lit(-1))) & (F.col("text_key") == F.col("_key")))
+        sources, (F.coalesce("doc_id", F.lit(-1)) == F.coalesce("_doc", F.lit(-1))) & (F.col("text_key") == F.col("_key")))
     texts = materialize(texts.select("node", "text").dropDuplicates(["node"]), "bag-texts")
 
-    buckets = buckets.join(weight.select("node", "weight"), "node").select("bucket", "node", "place", "weight")
-    labels, links, tested = None, None, None
-    for turn in range(rounds):
+    buckets = buckets.join(nodes.select("node", "weight"), "node").select("bucket", "node", "place", "weight")
+    labels, tested, turn = None, None, 0
+    while True:
         pairs = _candidates(buckets, labels, turn)
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        compared = (pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("left")), "a")
-                    .join(texts.select(F.col("node").alias("b"), F.col("text").alias("right")), "b")
-                    .select("a", "b", (overlap("left", "right") >= similarity).alias("near")))
-        compared = materialize(compared, "bag-pairs")
-        new = compared.where("near").select("a", "b")
-        if new.isEmpty():
+        compared = materialize(
+            pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("left")), "a")
+            .join(texts.select(F.col("node").alias("b"), F.col("text").alias("right")), "b")
+            .select("a", "b", (overlap("left", "right") >= similarity).alias("near")), "bag-pairs")
+        links = compared.where("near").select("a", "b")
+        if links.isEmpty():
             break
-        links = new if links is None else links.union(new)
         tested = compared.select("a", "b") if tested is None else tested.union(compared.select("a", "b"))
-        labels = connected_components(links)
-
+        labels = connected_components(links) if labels is None else _merged(labels, links)
+        turn += 1
     found = signed.select("doc_id", "text_key", "node")
-    found = (found.withColumn("label", F.col("node")) if labels is None else
-             found.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))).drop("node")
-    classes = found.where("label is not null").groupBy("label").agg(
-        F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
-    return (found.join(classes, "label", "left")
-            .select("doc_id", "text_key", F.coalesce("class_id", "doc_id").alias("class_id"),
-                    F.coalesce("class_size", F.lit(1)).alias("class_size")))
+    if labels is not None:
+        found = found.join(labels, "node", "left").withColumn("node", F.coalesce("label", "node")).drop("label")
+    return found.withColumnRenamed("node", "label")
 
 
-def keep_one_of_each(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """`docs` without all but one row of each near-duplicate class: the one with the smallest doc_id.
-
-    Repeated rows count as copies, so one of them stays. Rows without a
-    doc_id stay only if nothing resembles them.
-    """
-    text_key = F.xxhash64("text")
-    classes = near_duplicate_classes(docs, similarity).where("class_size > 1")
-    gone = materialize(classes.where(~F.col("doc_id").eqNullSafe(F.col("class_id")) | F.col("doc_id").isNull())
-                       .select(F.col("doc_id").alias("_doc"), F.col("text_key").alias("_key")).distinct(), "copies")
-    same = (F.coalesce("doc_id", F.lit(-1)) == F.coalesce("_doc", F.lit(-1))) & (text_key == F.col("_key"))
-    kept = docs.join(gone, same, "left_anti")
-    # A doc_id that occurs more than once in its class: one of its rows stays.
-    twice = materialize(classes.where("doc_id = class_id").groupBy(F.col("doc_id").alias("_doc"))
-                        .agg(F.count(F.lit(1)).alias("_n"), F.min("text_key").alias("_first")).where("_n > 1"), "repeated-ids")
-    if twice.isEmpty():
-        return kept
-    marked = kept.join(twice, F.col("doc_id") == F.col("_doc"), "left")
-    first = F.row_number().over(Window.partitionBy("doc_id", "_first").orderBy(text_key != F.col("_first")))
-    return (marked.where("_n is null").union(marked.where("_n is not null").withColumn("_row", first)
-            .where("_row = 1").drop("_row"))).select(*docs.columns)
+def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
+    """`labels` (node, label) after further links between their classes."""
+    for end in ("a", "b"):
+        known = labels.select(F.col("node").alias(end), "label")
+        links = links.join(known, end, "left").withColumn(end, F.coalesce("label", end)).drop("label")
+    new = connected_components(links).select(F.col("node").alias("label"), F.col("label").alias("_new"))
+    old = labels.join(new, "label", "left").select("node", F.coalesce("_new", "label").alias("label"))
+    single = new.select(F.col("label").alias("node"), F.col("_new").alias("label")).join(labels, "node", "left_anti")
+    return materialize(old.union(single), "bag-labels")
 
 
 def _candidates(buckets: DataFrame, labels: DataFrame | None, turn: int) -> DataFrame:
-    """Pairs (a < b) to compare: in each bucket, one member of each class so far."""
+    """Pairs (a < b) to compare.
+
+    The first turn compares each text of a bucket with the bucket's centre
+    and with its neighbour. Later turns compare all texts of a bucket that
+    are still in different classes; where these are too many, one text of
+    each class stands for it, another one each turn.
+    """
+    bucket = Window.partitionBy("bucket")
     if labels is None:
         members = buckets.withColumn("label", F.col("node"))
     else:
         members = buckets.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-    # First the texts that share most buckets, which tend to be the originals; then others in turn.
+        apart = (members.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket")
+                 .agg((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))).alias("apart")).where("apart > 0"))
+        members = members.join(apart, "bucket")
+        few = members.where(F.col("apart") <= 2 * APART).select("bucket", "node", "label")
+        members = members.where(F.col("apart") > 2 * APART)
+    # The centre is the text that shares most buckets, which tends to be the original; then others in turn.
     priority = F.struct("weight", "node") if turn == 0 else F.struct(F.xxhash64("node", F.lit(turn)), F.col("node"))
     members = (members.groupBy("bucket", "label")
                .agg(F.max(F.struct(priority.alias("p"), F.col("node"), F.col("place"))).alias("m"))
-               .select("bucket", "m.p", "m.node", "m.place"))
-    bucket = Window.partitionBy("bucket")
-    members = (members.withColumn("size", F.count(F.lit(1)).over(bucket)).where("size > 1")
+               .select("bucket", "m.p", "m.node", "m.place")
                .withColumn("before", F.lag("node").over(bucket.orderBy("place", "node"))))
     centre = members.groupBy("bucket").agg(F.max(F.struct("p", "node")).alias("c")).select("bucket", F.col("c.node").alias("centre"))
-    few = members.where(F.col("size") <= PAIRED_BUCKET).select("bucket", "node")
-    pairs = (members.join(centre, "bucket").select(F.explode(F.array("centre", "before")).alias("x"), F.col("node").alias("y"))
-             .union(few.withColumnRenamed("node", "x").join(few.withColumnRenamed("node", "y"), "bucket").select("x", "y")))
+    pairs = members.join(centre, "bucket").select(F.explode(F.array("centre", "before")).alias("x"), F.col("node").alias("y"))
+    if labels is not None:
+        other = few.select("bucket", F.col("node").alias("y"), F.col("label").alias("other"))
+        pairs = pairs.union(few.join(other, "bucket").where("label < other").select(F.col("node").alias("x"), "y"))
     return pairs.where("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()

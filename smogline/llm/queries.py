@@ -85,4 +85,4 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate class of every document."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    return nearduplicates.near_duplicate_classes(docs).drop("text_key")
+    return nearduplicates.near_duplicate_classes(docs)
