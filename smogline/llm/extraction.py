@@ -16,7 +16,6 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -105,18 +104,18 @@ class _Region:
             self.name, self.depth = name, 1
 
 
-def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     inside, outside = Counter(), Counter()
     for batch in batches:
-        for page in batch["html"]:
-            found = list(pieces(page or ""))
+        for page in batch.column(0):
+            found = list(pieces(page.as_py() or ""))
             if not any(x.labelled for x in found):
                 continue
             for x in found:
                 (inside if x.labelled and not x.aside else outside)[x.feature] += x.words if x.feature[:4] == "text" else 1
     features = sorted({*inside, *outside})
-    yield pd.DataFrame({"feature": features, "inside": [inside[x] for x in features],
-                        "outside": [outside[x] for x in features]})
+    yield pa.RecordBatch.from_arrays([pa.array(features, pa.string()), pa.array([inside[x] for x in features], pa.int64()),
+                                      pa.array([outside[x] for x in features], pa.int64())], ["feature", "inside", "outside"])
 
 
 def learn_weights(pages: DataFrame, strength: float = 20.0) -> dict[str, float]:
@@ -126,7 +125,7 @@ def learn_weights(pages: DataFrame, strength: float = 20.0) -> dict[str, float]:
     small whatever the pages hold. `strength` counts the default opinion
     like so many observations.
     """
-    counts = (pages.select("html").mapInPandas(_count, "feature string, inside bigint, outside bigint")
+    counts = (pages.select("html").mapInArrow(_count, "feature string, inside bigint, outside bigint")
               .groupBy("feature").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside")).collect())
     learned = {}
     for feature, inside, outside in counts:
@@ -146,7 +145,8 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
     best = total = 0.0
     start, span = 0, (0, 0)
     for i, x in enumerate(found):
-        total += weights.get(x.feature, _default(x.feature)) * (x.words if x.feature[:4] == "text" else 1)
+        if not x.aside:  # left out of the text in any case, so it need not end the article
+            total += weights.get(x.feature, _default(x.feature)) * (x.words if x.feature[:4] == "text" else 1)
         if total <= 0:
             total, start = 0.0, i + 1
         elif total > best:

@@ -127,7 +127,8 @@ def identify_languages(pages: DataFrame, languages: list[str], grams: np.ndarray
     for i in range(len(languages)):
         prior = F.lit(share[i])
         for key in ("suffix", "domain", "host"):
-            prior = (others(key, i) + SMOOTHING * prior) / (size(key) + SMOOTHING)
+            known_by = (others(key, i) + SMOOTHING * prior) / (size(key) + SMOOTHING)
+            prior = F.when(F.col(key) == "", prior).otherwise(known_by)
         # Chance of the declaration in pages of this language, up to a factor common to all languages.
         says = (others("declared", i) + SMOOTHING * share[i]) / (size("declared") + SMOOTHING) / share[i]
         weight.append(F.greatest(F.col("p")[i], F.lit(1e-12)) * prior * F.when(F.col("declared") == "", 1.0).otherwise(says))

@@ -36,7 +36,7 @@ from smogline.sources.paths import materialize
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_SLOTS = 16, 4
-APART = 20_000  # up to so many pairs of different classes in a bucket are all compared
+APART = 300  # up to so many pairs of different classes in a bucket are all compared
 _BITS = np.uint64(48)
 
 
@@ -180,16 +180,17 @@ def _labelled(docs: DataFrame, similarity: float) -> DataFrame:
                       F.col("x.content").isNotNull().alias("worded"), "x.signature"))
     signed = materialize(signed, "bag-signatures")
 
-    nodes = (signed.where("worded").groupBy("node")
-             .agg(F.min(F.struct("doc_id", "text_key")).alias("source"), F.first("signature").alias("signature")))
+    named = materialize(signed.where("worded").groupBy("node")
+                        .agg(F.min(F.struct("doc_id", "text_key")).alias("source"), F.first("signature").alias("signature")),
+                        "bag-texts-once")
     # Within a bucket, texts that agree in further bands lie side by side.
     others = F.array(*[F.get("bands", (F.col("band") + step) % BANDS) for step in (1, 6, 11)])
-    buckets = (nodes.select("node", "source", bands.alias("bands")).select("*", F.posexplode("bands").alias("band", "bucket"))
-               .select("node", "source", others.alias("place"), "bucket"))
+    buckets = (named.select("node", bands.alias("bands")).select("*", F.posexplode("bands").alias("band", "bucket"))
+               .select("node", others.alias("place"), "bucket"))
     buckets = materialize(buckets.withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("bucket")))
                           .where("size > 1"), "bag-buckets")
-    nodes = materialize(buckets.groupBy("node").agg(F.sum("size").alias("weight"), F.first("source").alias("source")),
-                        "bag-nodes")
+    nodes = materialize(buckets.groupBy("node").agg(F.sum("size").alias("weight"))
+                        .join(named.select("node", "source"), "node"), "bag-nodes")
     sources = nodes.select("node", F.col("source.doc_id").alias("_doc"), F.col("source.text_key").alias("_key"))
     texts = docs.select("doc_id", text_key.alias("text_key"), "text").join(
         sources, (F.coalesce("doc_id", F.lit(-1)) == F.coalesce("_doc", F.lit(-1))) & (F.col("text_key") == F.col("_key")))

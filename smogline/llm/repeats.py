@@ -5,7 +5,10 @@ else. To bring equal strings together without shuffling every position of
 the corpus, each 200-byte window is filed under its anchor: of the 48-byte
 strings in it, the one with the smallest hash. Equal windows have equal
 anchors, and neighbouring windows mostly share one, so a text yields one
-row per stretch of windows with the same anchor.
+row per stretch of windows with the same anchor. Strings that a sample
+shows to be common come last in this choice. A line that stands in a third
+of all texts thus is an anchor only for windows that hold nothing else, and
+those are counted before they are shuffled.
 
 Most anchors occur once and are done with. Stretches that are repeated as a
 whole are repeated passages. Only where texts agree in part, the bytes
@@ -30,23 +33,33 @@ from smogline.sources.paths import materialize
 
 WINDOW_BYTES = 200
 ANCHOR_BYTES = 48
+SAMPLE_TEXTS, COMMON_SHARE = 2000, 0.01
 _STEP = 4 << 20
+_COMMON = np.uint64(1 << 63)
 
-_STRETCH = "doc_id bigint, text_key bigint, start bigint, n int, anchor bigint, whole bigint"
+_STRETCH = "doc_id bigint, text_key bigint, start bigint, n int, anchor bigint, whole bigint, common boolean"
 
 
-def stretches(data: np.ndarray, offsets: np.ndarray, window: int, gram: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Stretches of windows with the same anchor: start, number of windows, anchor hash, hash of all bytes.
+def stretches(data: np.ndarray, offsets: np.ndarray, window: int, gram: int,
+              common: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Stretches of windows with the same anchor: start, number of windows, anchor, hash of all bytes, common.
 
     `offsets` are the ends of the texts in `data`; no window spans two texts.
+    `common` are the hashes of common strings, in order.
     """
+    likely = np.zeros(1 << 20, bool)
+    likely[common & np.uint64(len(likely) - 1)] = True
     for base in range(0, max(len(data) - window + 1, 0), _STEP):
         part = data[base:base + _STEP + window - 1]
         hasher = textbytes.SpanHasher(part)
         grams = hasher.sliding(gram)
         # The smallest hash, the leftmost of equal ones; positions fill the low half.
-        ranked = grams & np.uint64(0xFFFFFFFF00000000) | np.arange(len(grams), dtype=np.uint64)
-        anchor = (textbytes.sliding_min(ranked, window - gram + 1) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+        ranked = grams >> np.uint64(1) & np.uint64(0x7FFFFFFF00000000) | np.arange(len(grams), dtype=np.uint64)
+        known = np.flatnonzero(likely[grams & np.uint64(len(likely) - 1)])
+        known = known[np.isin(grams[known], common)]
+        ranked[known] |= _COMMON
+        lowest = textbytes.sliding_min(ranked, window - gram + 1)
+        anchor = (lowest & np.uint64(0xFFFFFFFF)).astype(np.int64)
         if not len(anchor):
             continue
         whole = np.ones(len(anchor), bool)
@@ -54,19 +67,37 @@ def stretches(data: np.ndarray, offsets: np.ndarray, window: int, gram: int) ->
             whole[max(end - window + 1, 0):end] = False
         start = np.flatnonzero(whole & np.append(True, (anchor[1:] != anchor[:-1]) | ~whole[:-1]))
         last = np.flatnonzero(whole & np.append((anchor[1:] != anchor[:-1]) | ~whole[1:], True))
-        yield start + base, last - start + 1, grams[anchor[start]], hasher(start, last + window)
+        yield start + base, last - start + 1, grams[anchor[start]], hasher(start, last + window), lowest[start] >= _COMMON
 
 
-def _emit_stretches(batches: Iterator[pa.RecordBatch], window: int, gram: int) -> Iterator[pa.RecordBatch]:
+def _common_strings(docs: DataFrame, gram: int) -> np.ndarray:
+    """Hashes of the strings of `gram` bytes that are common in about SAMPLE_TEXTS texts."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        grams = [np.zeros(0, np.uint64)]
+        for batch in batches:
+            for chunk in textbytes.chunks(batch.column(0)):
+                grams.append(textbytes.SpanHasher(chunk.data).sliding(gram))
+        found, n = np.unique(np.concatenate(grams), return_counts=True)
+        found = found[n >= max(3, COMMON_SHARE * SAMPLE_TEXTS)]
+        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["gram"])
+
+    one_in = max(1, docs.count() // SAMPLE_TEXTS)
+    sample = docs.where(F.pmod(F.xxhash64("text_key"), F.lit(one_in)) == 0) if one_in > 1 else docs
+    return np.sort(sample.select("text").repartition(1).mapInArrow(count, "gram bigint").toArrow()["gram"]
+                   .to_numpy().view(np.uint64))
+
+
+def _emit_stretches(batches: Iterator[pa.RecordBatch], window: int, gram: int,
+                    known: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for chunk in textbytes.chunks(batch.column(2)):
-            for start, n, anchor, whole in stretches(chunk.data, chunk.offsets, window, gram):
+            for start, n, anchor, whole, common in stretches(chunk.data, chunk.offsets, window, gram, known):
                 row = np.searchsorted(chunk.offsets, start, side="right") - 1
                 where = pa.array(row + chunk.first_row)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(where), batch.column(1).take(where), pa.array(start - chunk.offsets[row]),
-                     pa.array(n.astype(np.int32)), pa.array(anchor.view(np.int64)), pa.array(whole.view(np.int64))],
-                    ["doc_id", "text_key", "start", "n", "anchor", "whole"])
+                     pa.array(n.astype(np.int32)), pa.array(anchor.view(np.int64)), pa.array(whole.view(np.int64)),
+                     pa.array(common)], ["doc_id", "text_key", "start", "n", "anchor", "whole", "common"])
 
 
 class SuffixArrays:
@@ -132,17 +163,28 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES, gram: int = ANCH
 
     `docs` has doc_id, text_key (a hash of the text) and text.
     """
-    found = docs.select("doc_id", "text_key", "text").mapInArrow(lambda x: _emit_stretches(x, window, gram), _STRETCH)
+    common = _common_strings(docs, gram)
+    found = materialize(docs.select("doc_id", "text_key", "text").mapInArrow(
+        lambda x: _emit_stretches(x, window, gram, common), _STRETCH), "repeat-stretches")
     alike = Window.partitionBy("anchor", "whole")
-    found = (found.withColumn("copy", F.row_number().over(alike.orderBy("doc_id", "text_key", "start")))
-             .withColumn("copies", F.count(F.lit(1)).over(alike))
-             .withColumn("all", F.count(F.lit(1)).over(Window.partitionBy("anchor")))
-             .where("all > 1").drop("whole"))
-    found = materialize(found, "repeat-anchors")
-    whole = found.where("copies > 1").select("doc_id", "text_key", "start", (F.col("start") + F.col("n") + window - 1).alias("end"))
+    rare = (found.where("not common")
+            .withColumn("copy", F.row_number().over(alike.orderBy("doc_id", "text_key", "start")))
+            .withColumn("copies", F.count(F.lit(1)).over(alike))
+            .withColumn("all", F.count(F.lit(1)).over(Window.partitionBy("anchor")))
+            .where("all > 1").drop("whole", "common"))
+    rare = materialize(rare, "repeat-anchors")
+    place = F.struct("doc_id", "text_key", "start", "n")
+    frequent = materialize(found.where("common").groupBy("anchor", "whole")
+                           .agg(F.count(F.lit(1)).alias("copies"), F.min(place).alias("first")), "repeat-common")
+    repeated = found.where("common").join(frequent.where("copies > 1").select("anchor", "whole"), ["anchor", "whole"], "left_semi")
+    columns = ["doc_id", "text_key", "start", (F.col("start") + F.col("n") + window - 1).alias("end")]
+    whole = rare.where("copies > 1").select(*columns).union(repeated.select(*columns))
 
     # One copy of each stretch that shares its anchor with others has its bytes compared.
-    partial = (found.where("copy = 1 and copies < all").groupBy("doc_id", "text_key")
+    kinds = F.count(F.lit(1)).over(Window.partitionBy("anchor"))
+    partial = (rare.where("copy = 1 and copies < all").select("doc_id", "text_key", "start", "n", "anchor")
+               .union(frequent.withColumn("kinds", kinds).where("kinds > 1").select("first.*", "anchor"))
+               .groupBy("doc_id", "text_key")
                .agg(F.collect_list(F.struct("anchor", "start", "n")).alias("parts")))
     data = F.col("text").cast("binary")
     cut = F.transform("parts", lambda x: F.struct(

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from smogline.llm import textbytes
 
 WINDOW, STRIDE = 24, 12
-TRAINING_TEXTS = 3000  # of each label
+TRAINING_TEXTS = 2500  # of each label
 _WORDS, _EDGES, _INPUT, _UNITS = 1 << 15, 1 << 12, 8, 8
 _BLOCK = 4096  # windows run at once
 
@@ -95,12 +95,12 @@ class Network:
     def window_values(self, rows: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Value of each window; `at` holds word numbers into `rows`."""
         tables = [np.concatenate([self.w["in_f"], self.w["in_b"]], axis=1), np.concatenate([self.w["gate_f"], self.w["gate_b"]])]
-        gates = self._embed(rows) @ tables[0] + tables[1]
         out = np.zeros(len(at), np.float32)
         for i in range(0, len(at), _BLOCK):
             part = at[i:i + _BLOCK]
             there = part >= 0
-            x = gates[part]
+            start = part[0, 0]  # windows are in order, so a block needs one stretch of words
+            x = (self._embed(rows[start:part.max() + 1]) @ tables[0] + tables[1])[np.where(there, part - start, 0)]
             states = np.concatenate([self._run(x[..., :3 * _UNITS], there, "f", None),
                                      self._run(x[..., 3 * _UNITS:], there, "b", None)], axis=2)
             out[i:i + _BLOCK] = self._pool(states, there)[2]
@@ -159,12 +159,22 @@ class Network:
             np.add.at(grads[name], rows[..., i][there], d_words[there])
         return grads
 
-    def train(self, texts: pa.Array, toxic: np.ndarray, share: float, epochs: int = 12, batch: int = 256,
+    def train(self, texts: pa.Array, toxic: np.ndarray, share: float, epochs: int = 10, batch: int = 256,
               rate: float = 0.01, seed: int = 5) -> Network:
-        """Learn from texts with labels 0 and 1; `share` is the share of toxic texts outside the sample."""
+        """Learn from texts with labels 0 and 1; `share` is the share of toxic texts outside the sample.
+
+        Every fourth text is kept for turning values into probabilities, as
+        the network is surer of texts that it has learned.
+        """
         if len(np.unique(toxic)) < 2:
             self.scale = (0.0, float(np.log((share + 1e-3) / (1 - share + 1e-3))))
             return self
+        kept = np.arange(len(toxic)) % 4 == 0
+        if len(np.unique(toxic[kept])) == 2 and len(np.unique(toxic[~kept])) == 2:
+            judged, known = texts.filter(pa.array(kept)), toxic[kept]
+            texts, toxic = texts.filter(pa.array(~kept)), toxic[~kept]
+        else:
+            judged, known = texts, toxic
         rows, first = [], [np.zeros(1, np.int64)]
         for chunk in textbytes.chunks(texts):
             found, edges = _inputs(chunk)
@@ -175,9 +185,10 @@ class Network:
         at, text = _windows(first)
         draw, memory = np.random.default_rng(seed), {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in self.w.items()}
         step = 0
-        for _ in range(epochs):
-            order = np.lexsort((-self.window_values(rows, at), text))
-            chosen = order[np.append(True, np.diff(text[order]) > 0)]
+        for epoch in range(epochs):
+            if epoch % 5 == 0:
+                order = np.lexsort((-self.window_values(rows, at), text))
+                chosen = order[np.append(True, np.diff(text[order]) > 0)]
             draw.shuffle(chosen)
             for i in range(0, len(chosen), batch):
                 part = at[chosen[i:i + batch]]
@@ -188,7 +199,7 @@ class Network:
                     mean += 0.1 * (grad - mean)
                     square += 0.001 * (grad ** 2 - square)
                     self.w[name] -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
-        self._calibrate(self.text_values(texts), toxic, share)
+        self._calibrate(self.text_values(judged), known, share)
         return self
 
     def _start(self, rows: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> None:
@@ -203,13 +214,25 @@ class Network:
     def _calibrate(self, values: np.ndarray, toxic: np.ndarray, share: float) -> None:
         """Logistic fit of the texts' values, weighted to the real share of toxic texts."""
         weight = np.where(toxic == 1, share / toxic.mean(), (1 - share) / (1 - toxic.mean()))
-        x, fit = np.stack([values, np.ones(len(values))], axis=1), np.array([1.0, 0.0])
-        for _ in range(30):
-            p = _sigmoid(np.clip(x @ fit, -30, 30))
-            slope = x.T @ (weight * (p - toxic)) + 1e-3 * fit
-            curve = (x * (weight * p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2)
-            fit -= np.clip(np.linalg.solve(curve, slope), -2, 2)
-        self.scale = (float(fit[0]), float(fit[1]))
+        centre, spread = values.mean(), values.std() + 1e-6
+        x = np.stack([(values - centre) / spread, np.ones(len(values))], axis=1)
+
+        def loss(fit: np.ndarray) -> float:
+            odds = x @ fit
+            return float(weight @ (np.logaddexp(0, odds) - toxic * odds) + 0.005 * fit[0] ** 2)
+
+        fit = np.array([1.0, np.log((share + 1e-3) / (1 - share + 1e-3))])
+        for _ in range(50):  # Newton steps, shortened until they help
+            p = _sigmoid(x @ fit)
+            slope = x.T @ (weight * (p - toxic)) + [0.01 * fit[0], 0]
+            curve = (x * (weight * p * (1 - p))[:, None]).T @ x + np.diag([0.01, 1e-6])
+            step, before = np.linalg.solve(curve, slope), loss(fit)
+            while loss(fit - step) > before and np.abs(step).max() > 1e-6:
+                step = step / 2
+            fit = fit - step
+            if np.abs(step).max() < 1e-6:
+                break
+        self.scale = (float(fit[0] / spread), float(fit[1] - fit[0] * centre / spread))
 
 
 def train_network(docs: DataFrame, labels: DataFrame, held_out_one_in: int = 5,

@@ -93,7 +93,8 @@ def _candidates(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     if size:
                         found.append((start + at, start + at + len(header) + int(size[1]) + 2 * len(BLANK)))
                     at = data.find(MAGIC, at + 1)
-            yield pd.DataFrame({"path": path, "offset": [x[0] for x in found], "next": [x[1] for x in found]})
+            if found:
+                yield pd.DataFrame({"path": path, "offset": [x[0] for x in found], "next": [x[1] for x in found]})
 
 
 def _header(file, offset: int, length: int, known: bytes) -> bytes | None:
