@@ -159,7 +159,7 @@ class Network:
             np.add.at(grads[name], rows[..., i][there], d_words[there])
         return grads
 
-    def train(self, texts: pa.Array, toxic: np.ndarray, share: float, epochs: int = 10, batch: int = 256,
+    def train(self, texts: pa.Array, toxic: np.ndarray, share: float, epochs: int = 10, batch: int = 256, steps: int = 200,
               rate: float = 0.01, seed: int = 5) -> Network:
         """Learn from texts with labels 0 and 1; `share` is the share of toxic texts outside the sample.
 
@@ -170,7 +170,7 @@ class Network:
             self.scale = (0.0, float(np.log((share + 1e-3) / (1 - share + 1e-3))))
             return self
         kept = np.arange(len(toxic)) % 4 == 0
-        if len(np.unique(toxic[kept])) == 2 and len(np.unique(toxic[~kept])) == 2:
+        if toxic[kept].sum() >= 50 and (1 - toxic[kept]).sum() >= 50:
             judged, known = texts.filter(pa.array(kept)), toxic[kept]
             texts, toxic = texts.filter(pa.array(~kept)), toxic[~kept]
         else:
@@ -185,8 +185,9 @@ class Network:
         at, text = _windows(first)
         draw, memory = np.random.default_rng(seed), {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in self.w.items()}
         step = 0
+        epochs = max(epochs, -(-steps * batch // max(1, len(toxic))))  # a small sample is read more often
         for epoch in range(epochs):
-            if epoch % 5 == 0:
+            if epoch % -(-epochs // 2) == 0:
                 order = np.lexsort((-self.window_values(rows, at), text))
                 chosen = order[np.append(True, np.diff(text[order]) > 0)]
             draw.shuffle(chosen)
