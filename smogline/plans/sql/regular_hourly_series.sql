@@ -1,6 +1,7 @@
 WITH h AS (SELECT station_id, monitor_code, date_trunc('hour', timestamp) AS hour, avg(value) AS value FROM measurements
            WHERE value IS NOT NULL AND station_id IS NOT NULL AND monitor_code IS NOT NULL AND report_type = 'Average' GROUP BY ALL),
-g AS (SELECT station_id, monitor_code, unnest(range(min(hour), max(hour) + INTERVAL 1 HOUR, INTERVAL 1 HOUR)) AS hour FROM h GROUP BY ALL),
+s AS (SELECT station_id, monitor_code, min(hour) AS lo, max(hour) AS hi FROM h GROUP BY ALL),
+g AS (SELECT station_id, monitor_code, unnest(range(lo, hi + INTERVAL 1 HOUR, INTERVAL 1 HOUR)) AS hour FROM s),
 j AS (SELECT g.*, h.value FROM g LEFT JOIN h USING (station_id, monitor_code, hour)),
 e AS (SELECT *, last_value(CASE WHEN value IS NOT NULL THEN hour END IGNORE NULLS) OVER b AS h0, last_value(value IGNORE NULLS) OVER b AS v0,
              first_value(CASE WHEN value IS NOT NULL THEN hour END IGNORE NULLS) OVER f AS h1, first_value(value IGNORE NULLS) OVER f AS v1
