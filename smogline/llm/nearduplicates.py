@@ -18,12 +18,17 @@ band of slots meet in a bucket. Buckets are not simply paired up: at first
 each text is compared with the bucket's centre and with the text most like
 it in further bands, which connects most classes. Then only texts of a
 bucket that are still in different classes are compared, until nothing new
-connects. Only counted overlaps make a link.
+connects. In a large bucket one text stands for its class in these turns;
+at last all its pairs of different classes are gone through in blocks. A
+pair is left out only if the sizes of the bags and the numbers of shingles
+in `CELLS` cells show that it can't overlap enough. Only counted overlaps
+make a link.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,7 +41,9 @@ from smogline.sources.paths import materialize
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_SLOTS = 16, 4
-APART = 300  # up to so many pairs of different classes in a bucket are all compared
+APART = 300  # up to so many pairs of different classes in a bucket are listed at once, more go in blocks
+CELLS = 256
+BLOCK = 512
 _BITS = np.uint64(48)
 
 
@@ -131,6 +138,42 @@ def overlap(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(scores, pa.float64())
 
 
+@F.arrow_udf(T.StructType().add("total", "long").add("cells", "binary"))
+def _cells(texts: pa.Array) -> pa.Array:
+    """Number of shingles of each text, in all and by cell (16 bits each, larger numbers cut)."""
+    totals, cells = [], []
+    for chunk in textbytes.chunks(texts):
+        row, shingle, count = bags(textbytes.words(chunk, textbytes.ALPHANUMERIC))
+        found = np.bincount(row * CELLS + (shingle % np.uint64(CELLS)).astype(np.int64), count, len(chunk) * CELLS)
+        found = found.astype(np.int64).reshape(len(chunk), CELLS)
+        totals.append(found.sum(axis=1))
+        cells += [x.tobytes() for x in np.minimum(found, 65535).astype(np.uint16)]
+    return pa.StructArray.from_arrays([pa.array(np.concatenate([*totals, np.zeros(0, np.int64)])),
+                                       pa.array(cells, pa.binary())], ["total", "cells"])
+
+
+def _possible(left: pd.DataFrame, right: pd.DataFrame, similarity: float) -> pd.DataFrame:
+    """Pairs of different classes that may overlap by `similarity`.
+
+    Two bags differ by at least as much as their cells do, so no pair that
+    overlaps enough is left out.
+    """
+    a, b = [], []
+    if len(left) and len(right):
+        cells = np.frombuffer(b"".join(right["cells"]), np.uint16).reshape(len(right), CELLS).astype(np.int32)
+        node, label, total, outside = (right[c].to_numpy() for c in ("node", "label", "total", "outside"))
+        most = (1 - similarity) / (1 + similarity)
+        for x in left.itertuples():
+            # Texts outside the largest class are on both sides.
+            allowed = (total + x.total) * most + 1e-6
+            at = np.flatnonzero((label != x.label) & (~outside | (node > x.node)) & (np.abs(total - x.total) <= allowed))
+            own = np.frombuffer(x.cells, np.uint16).astype(np.int32)
+            at = at[np.abs(cells[at] - own).sum(axis=1) <= allowed[at]]
+            a.append(np.minimum(node[at], x.node))
+            b.append(np.maximum(node[at], x.node))
+    return pd.DataFrame({"a": np.concatenate([*a, np.zeros(0, np.int64)]), "b": np.concatenate([*b, np.zeros(0, np.int64)])})
+
+
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """The class of each row of `docs` (doc_id, text): doc_id, class_id, class_size.
 
@@ -197,9 +240,9 @@ def _labelled(docs: DataFrame, similarity: float) -> DataFrame:
     texts = materialize(texts.select("node", "text").dropDuplicates(["node"]), "bag-texts")
 
     buckets = buckets.join(nodes.select("node", "weight"), "node").select("bucket", "node", "place", "weight")
-    labels, tested, turn = None, None, 0
+    labels, tested, turn, last = None, None, 0, False
     while True:
-        pairs = _candidates(buckets, labels, turn)
+        pairs = _remaining(buckets, labels, texts, similarity) if last else _candidates(buckets, labels, turn)
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
         compared = materialize(
@@ -207,10 +250,14 @@ def _labelled(docs: DataFrame, similarity: float) -> DataFrame:
             .join(texts.select(F.col("node").alias("b"), F.col("text").alias("right")), "b")
             .select("a", "b", (overlap("left", "right") >= similarity).alias("near")), "bag-pairs")
         links = compared.where("near").select("a", "b")
-        if links.isEmpty():
+        linked = not links.isEmpty()
+        if linked:
+            labels = connected_components(links) if labels is None else _merged(labels, links)
+        if last:
             break
         tested = compared.select("a", "b") if tested is None else tested.union(compared.select("a", "b"))
-        labels = connected_components(links) if labels is None else _merged(labels, links)
+        # The first turn leaves pairs out in small buckets too.
+        last = turn > 0 and not linked
         turn += 1
     found = signed.select("doc_id", "text_key", "node")
     if labels is not None:
@@ -229,6 +276,43 @@ def _merged(labels: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(old.union(single), "bag-labels")
 
 
+def _apart(buckets: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """Texts of the buckets that hold several classes, with their label.
+
+    Adds apart (twice the number of pairs of different classes), size, and
+    the label and size of the largest class (main).
+    """
+    if labels is None:
+        members = buckets.withColumn("label", F.col("node"))
+    else:
+        members = buckets.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    apart = (members.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket")
+             .agg((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))).alias("apart"),
+                  F.sum("n").alias("size"), F.max(F.struct("n", "label")).alias("main")).where("apart > 0"))
+    return members.join(apart, "bucket")
+
+
+def _remaining(buckets: DataFrame, labels: DataFrame | None, texts: DataFrame, similarity: float) -> DataFrame:
+    """All pairs (a < b) of different classes in large buckets that may be near duplicates.
+
+    Every text outside the largest class of a bucket meets every text of the
+    bucket, in blocks of about `BLOCK` by `BLOCK` texts.
+    """
+    members = materialize(_apart(buckets, labels).where(F.col("apart") > 2 * APART)
+                          .select("bucket", "node", "label", "size", "main"), "bag-apart")
+    cells = materialize(texts.join(members.select("node").distinct(), "node").select("node", _cells("text").alias("x"))
+                        .select("node", "x.total", "x.cells"), "bag-cells")
+    rows, columns = (F.ceil(n / BLOCK).cast("int") for n in (F.col("size") - F.col("main.n"), F.col("size")))
+    own = lambda blocks: F.pmod(F.xxhash64("node"), blocks).cast("int")
+    every = lambda blocks: F.explode(F.sequence(F.lit(0), blocks - 1))
+    members = members.join(cells, "node").withColumn("outside", F.col("label") != F.col("main.label"))
+    kept = ["bucket", "node", "label", "total", "cells", "outside"]
+    left = members.where("outside").select(*kept, own(rows).alias("i"), every(columns).alias("j"))
+    right = members.select(*kept, own(columns).alias("j"), every(rows).alias("i")).toDF(*kept, "j", "i")
+    return (left.groupBy("bucket", "i", "j").cogroup(right.groupBy("bucket", "i", "j"))
+            .applyInPandas(lambda x, y: _possible(x, y, similarity), "a bigint, b bigint").distinct())
+
+
 def _candidates(buckets: DataFrame, labels: DataFrame | None, turn: int) -> DataFrame:
     """Pairs (a < b) to compare.
 
@@ -238,13 +322,10 @@ def _candidates(buckets: DataFrame, labels: DataFrame | None, turn: int) -> Data
     each class stands for it, another one each turn.
     """
     bucket = Window.partitionBy("bucket")
-    if labels is None:
+    if turn == 0:
         members = buckets.withColumn("label", F.col("node"))
     else:
-        members = buckets.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
-        apart = (members.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket")
-                 .agg((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))).alias("apart")).where("apart > 0"))
-        members = members.join(apart, "bucket")
+        members = _apart(buckets, labels)
         few = members.where(F.col("apart") <= 2 * APART).select("bucket", "node", "label")
         members = members.where(F.col("apart") > 2 * APART)
     # The centre is the text that shares most buckets, which tends to be the original; then others in turn.
@@ -255,7 +336,7 @@ def _candidates(buckets: DataFrame, labels: DataFrame | None, turn: int) -> Data
                .withColumn("before", F.lag("node").over(bucket.orderBy("place", "node"))))
     centre = members.groupBy("bucket").agg(F.max(F.struct("p", "node")).alias("c")).select("bucket", F.col("c.node").alias("centre"))
     pairs = members.join(centre, "bucket").select(F.explode(F.array("centre", "before")).alias("x"), F.col("node").alias("y"))
-    if labels is not None:
+    if turn > 0:
         other = few.select("bucket", F.col("node").alias("y"), F.col("label").alias("other"))
         pairs = pairs.union(few.join(other, "bucket").where("label < other").select(F.col("node").alias("x"), "y"))
     return pairs.where("x != y").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()

@@ -134,6 +134,22 @@ def test_near_duplicates_share_a_class(spark, texts):
     assert nearduplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_near_copies_among_texts_with_the_same_boilerplate(spark):
+    """Made-up texts that overlap by 0.78 through their boilerplate; each has one copy that overlaps by 0.86."""
+    draw = random.Random(8)
+    word = lambda: "".join(draw.choice("abcdefgh") for _ in range(8))
+    base = [word() for _ in range(200)]
+    rows = []
+    for i in range(80):
+        text = base[:100] + [word() for _ in range(20)] + base[120:]
+        copy = [word() if at in (20, 50, 160) else w for at, w in enumerate(text)]
+        rows += [(i, " ".join(text)), (1000 + i, " ".join(copy))]
+    assert _overlap(rows[0][1], rows[1][1]) >= 0.8 > _overlap(rows[0][1], rows[2][1])
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = {r.doc_id: r.class_id for r in nearduplicates.near_duplicate_classes(docs).collect()}
+    assert got == {i: i % 1000 for i, _ in rows}
+
+
 def test_signatures_estimate_weighted_overlap():
     import numpy as np
 
