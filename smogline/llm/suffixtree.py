@@ -7,10 +7,13 @@ bytes differ clearly from those of the next shorter context. Each
 distribution is smoothed with that of the shorter context, so every text
 has a positive probability, unseen words included.
 
-Counting runs over the whole corpus in Spark. Only byte runs and words that
-make up at least the share `RARE` of it go into the model that is sent to
-the tasks, which bounds its size (at most 1 / RARE entries per context
-length). Rarer words are joined to their counts instead.
+Counting runs over the whole corpus in Spark, and so does the tree: each
+task builds the part for some contexts and scores all byte runs that end
+in them. A context counts from `LEAST` occurrences on, however large the
+corpus is. Only the scores of byte runs and the counts of words that make up
+at least the share `RARE` of the corpus are sent to the tasks, which bounds
+their size (at most 1 / RARE entries each). Rarer runs and words are joined
+to their scores and counts instead.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,11 +31,13 @@ from smogline.llm import textbytes
 from smogline.sources.paths import materialize
 
 DEPTH = 5
+LEAST = 2
 RARE = 2e-7
+TASK_RUNS = 500_000
 SMOOTHING = 4.0
 DIVERGENCE = 8.0  # log-likelihood that a context must gain over the shorter one
 _END, _SPACE = 10, 32
-_RUNS, _WORDS = 0, 1
+_RUNS, _WORDS, _HELD_OUT_RUNS = 0, 1, 2
 
 
 class HashTable:
@@ -104,18 +110,21 @@ def _sum_equal(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.nda
 
 
 def _count(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
-    """Counts of byte runs and of words over all texts of a task."""
-    kept: dict[int, tuple[list[np.ndarray], list[np.ndarray]]] = {_RUNS: ([], []), _WORDS: ([], [])}
+    """Counts of byte runs and of words over all texts of a task (text, held_out); of texts held out, runs only."""
+    kept: dict[int, tuple[list[np.ndarray], list[np.ndarray]]] = {_RUNS: ([], []), _WORDS: ([], []), _HELD_OUT_RUNS: ([], [])}
 
     def rows(kind: int) -> pa.RecordBatch:
         keys, counts = _sum_equal(*kept[kind])
         return pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys.view(np.int64)),
                                            pa.array(counts)], ["kind", "key", "n"])
 
-    for batch in batches:
-        for chunk in textbytes.chunks(batch.column(0)):
+    texts = ((batch.column(0).filter(pc.equal(batch.column(1), held_out)), held_out)
+             for batch in batches for held_out in (False, True))
+    for column, held_out in texts:
+        for chunk in textbytes.chunks(column):
             words = textbytes.words(chunk, textbytes.NON_SPACE)
-            for kind, values in ((_RUNS, symbol_runs(chunk, words, depth)[0]), (_WORDS, words.hashes)):
+            runs = symbol_runs(chunk, words, depth)[0]
+            for kind, values in ((_HELD_OUT_RUNS, runs),) if held_out else ((_RUNS, runs), (_WORDS, words.hashes)):
                 keys, counts = kept[kind]
                 for target, found in zip((keys, counts), np.unique(values, return_counts=True), strict=True):
                     target.append(found)
@@ -150,7 +159,7 @@ class SuffixTree:
         keys, values = [], []
         for d in range(len(levels) - 1, -1, -1):
             known, context, rest, gain = contexts[d]
-            keep = (gain >= DIVERGENCE) | np.isin(known, keep_next) | (d == 0)
+            keep = (gain >= DIVERGENCE) | np.isin(known, keep_next) | (d < 2)  # one byte is always a context
             keep_next = np.unique(known[keep] & self._mask(d - 1)) if d else keep_next
             keys += [self._key(levels[d][0][keep[context]], d, False), self._key(known[keep], d, True)]
             values += [np.log10(chance[d][keep[context]]), np.log10(rest[keep])]
@@ -186,22 +195,47 @@ class SuffixTree:
         return out
 
 
-def learn_tree(runs: DataFrame, least: int, depth: int) -> SuffixTree:
-    """Build the tree from the counts of all runs of `depth` + 1 bytes (key, n)."""
-    run = F.expr("key & (shiftleft(1L, 8 * (d + 1)) - 1)")
-    following = (runs.withColumn("d", F.explode(F.sequence(F.lit(0), F.lit(depth)))).withColumn("run", run)
-                 .groupBy("d", "run").agg(F.sum("n").alias("n"))
-                 .groupBy("d", F.shiftright("run", 8).alias("context"))  # at most 256 bytes follow a context
-                 .agg(F.sum("n").alias("total"), F.collect_list(F.when(F.col("n") >= least, F.struct("run", "n"))).alias("x"))
-                 .select("d", "total", F.explode("x").alias("x")).select("d", "x.run", "x.n", "total"))
-    table = following.toArrow()
-    columns = {name: table[name].to_numpy() for name in table.column_names}
+def _levels(runs: np.ndarray, n: np.ndarray, lengths: range, least: int) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Levels of a tree: the newest d + 1 bytes of `runs` for each d of `lengths`, if they occur `least` times."""
     levels = []
-    for d in range(depth + 1):
-        at = np.flatnonzero(columns["d"] == d)
-        at = at[np.argsort(columns["run"][at])]
-        levels.append((columns["run"][at].astype(np.uint64), columns["n"][at], columns["total"][at]))
-    return SuffixTree(levels, depth)
+    for d in lengths:
+        found, where = np.unique(runs & np.uint64((1 << 8 * (d + 1)) - 1), return_inverse=True)
+        count = np.bincount(where, n, len(found)).astype(np.int64)
+        known, context = np.unique(found >> np.uint64(8), return_inverse=True)
+        total = np.bincount(context, count, len(known)).astype(np.int64)[context]
+        keep = count >= least
+        levels.append((found[keep], count[keep], total[keep]))
+    return levels
+
+
+def score_runs(counts: DataFrame, depth: int, least: int = LEAST) -> DataFrame:
+    """log10 probability of the last byte of each run after the others: key, seen (occurrences in all texts), score.
+
+    All runs whose contexts end in the same two bytes are in one task, and
+    with them every longer context that bears on them. Shorter contexts are
+    few, and every task has them.
+    """
+    runs = counts.where(F.col("kind") != _WORDS)
+    newest = (runs.where(F.col("kind") == _RUNS).groupBy(F.col("key").bitwiseAND(0xFFFF).alias("run"))
+              .agg(F.sum("n").alias("n")).toArrow())
+    short = _levels(newest["run"].to_numpy().astype(np.uint64), newest["n"].to_numpy(), range(min(depth + 1, 2)), least)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [[x.to_numpy() for x in batch.columns] for batch in batches if len(batch)]
+        if parts:
+            kind, key, n = (np.concatenate(x) for x in zip(*parts, strict=True))
+            keys, where = np.unique(key.view(np.uint64), return_inverse=True)
+            learned = np.bincount(where, n * (kind == _RUNS), len(keys))
+            seen = np.bincount(where, n, len(keys)).astype(np.int64)
+            tree = SuffixTree(short + _levels(keys, learned, range(2, depth + 1), least), depth)
+            for at in range(0, len(keys), 100_000):
+                part = slice(at, at + 100_000)
+                yield pa.RecordBatch.from_arrays([pa.array(keys[part].view(np.int64)), pa.array(seen[part]),
+                                                  pa.array(tree.score(keys[part]))], ["key", "seen", "score"])
+
+    context = F.shiftright("key", 8).bitwiseAND(0xFFFF)
+    return (runs.select("kind", "key", "n").repartition(max(48, -(-runs.count() // TASK_RUNS)), context)
+            .mapInArrow(score, "key bigint, seen bigint, score double"))
 
 
 def score_texts(docs: DataFrame, depth: int = DEPTH, rare: float = RARE, held_out_one_in: int = 10) -> DataFrame:
@@ -217,22 +251,25 @@ def score_texts(docs: DataFrame, depth: int = DEPTH, rare: float = RARE, held_ou
     """
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % held_out_one_in == 0, F.lit(False))
     training = docs.where(~held_out)
-    counts = (training.select("text").mapInArrow(lambda x: _count(x, depth), "kind int, key bigint, n bigint")
+    counts = (docs.select("text", held_out.alias("held_out")).mapInArrow(lambda x: _count(x, depth), "kind int, key bigint, n bigint")
               .groupBy("kind", "key").agg(F.sum("n").alias("n")))
     counts = materialize(counts, "lm-counts")
     words = counts.where(F.col("kind") == _WORDS).select(F.col("key").alias("word"), "n")
     n_texts = training.count()
     n_words, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     n_tokens, distinct = n_words + n_texts, distinct + (n_texts > 0)
-    n_bytes = counts.where(F.col("kind") == _RUNS).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    n_bytes = counts.where(F.col("kind") != _WORDS).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
 
-    tree = learn_tree(counts.where(F.col("kind") == _RUNS), max(2, math.ceil(rare * n_bytes)), depth)
+    run_scores = materialize(score_runs(counts, depth), "lm-runs")
+    frequent = run_scores.where(F.col("seen") >= max(2, rare * n_bytes)).select("key", "score").toArrow()
+    run_table = HashTable(frequent["key"].to_numpy().view(np.uint64))
+    run_score = np.append(frequent["score"].to_numpy(), 0.0)
     common = words.where(F.col("n") >= max(2, rare * n_tokens)).toArrow()
     table = HashTable(common["word"].to_numpy().view(np.uint64))
     chance = np.append(common["n"].to_numpy(), 0) + 0.1
     share = math.log10(n_tokens + 0.1 * (distinct + 1))
 
-    @F.arrow_udf("struct<n_tokens: bigint, n_known: bigint, base: double, score: double, rare: array<bigint>>")
+    @F.arrow_udf("struct<n_tokens: bigint, n_known: bigint, base: double, score: double, rare: array<bigint>, rare_runs: array<bigint>>")
     def score(texts: pa.Array) -> pa.Array:
         parts = []
         for chunk in textbytes.chunks(texts):
@@ -241,17 +278,19 @@ def score_texts(docs: DataFrame, depth: int = DEPTH, rare: float = RARE, held_ou
             row = table.find(found.hashes)
             known = row >= 0
             total = lambda values, edges: np.diff(np.concatenate([[0], np.cumsum(values)])[edges])
-            offsets = np.concatenate([[0], np.cumsum(~known)])[found.first]
-            rare_words = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
-                                                  pa.array(found.hashes[~known].view(np.int64)))
+            edges = np.append(0, ends)
+            run_row = run_table.find(runs)
+            rest = lambda values, missing, edges: pa.ListArray.from_arrays(
+                pa.array(np.concatenate([[0], np.cumsum(missing)])[edges], pa.int32()), pa.array(values[missing].view(np.int64)))
             parts.append(pa.StructArray.from_arrays([
                 pa.array(np.diff(found.first) + 1), pa.array(total(known.astype(np.int64), found.first)),
                 pa.array(total(np.where(known, np.log10(chance[row]) - share, 0.0), found.first)),
-                pa.array(total(tree.score(runs), np.append(0, ends))), rare_words],
-                ["n_tokens", "n_known", "base", "score", "rare"]))
+                pa.array(total(run_score[run_row], edges)),
+                rest(found.hashes, ~known, found.first), rest(runs, run_row < 0, edges)],
+                ["n_tokens", "n_known", "base", "score", "rare", "rare_runs"]))
         return pa.concat_arrays(parts) if parts else pa.array([], pa.struct(
             [("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64()),
-             ("rare", pa.list_(pa.int64()))]))
+             ("rare", pa.list_(pa.int64())), ("rare_runs", pa.list_(pa.int64()))]))
 
     kept = [c for c in docs.columns if c not in ("text", "held_out", "n_tokens", "n_known", "train_tokens",
                                                  "base_score", "score", "_row", "_found")]
@@ -260,10 +299,12 @@ def score_texts(docs: DataFrame, depth: int = DEPTH, rare: float = RARE, held_ou
     log_count = F.log10(F.coalesce(F.col("n"), F.lit(0)) + 0.1) - share
     rest = (scored.select("_row", F.explode("_found.rare").alias("word")).join(words, "word", "left")
             .groupBy("_row").agg(F.count("n").alias("_known"), F.sum(log_count).alias("_base")))
+    rest_runs = (scored.select("_row", F.explode("_found.rare_runs").alias("key")).join(run_scores, "key")
+                 .groupBy("_row").agg(F.sum("score").alias("_score")))
     end = math.log10(n_texts + 0.1) - share
-    return (scored.join(rest, "_row", "left")
+    return (scored.join(rest, "_row", "left").join(rest_runs, "_row", "left")
             .select(*kept, "held_out", "_found.n_tokens",
                     (F.col("_found.n_known") + F.coalesce("_known", F.lit(0)) + int(n_texts > 0)).alias("n_known"),
                     F.lit(int(n_tokens)).cast("bigint").alias("train_tokens"),
                     (F.col("_found.base") + F.coalesce("_base", F.lit(0.0)) + end).alias("base_score"),
-                    "_found.score"))
+                    (F.col("_found.score") + F.coalesce("_score", F.lit(0.0))).alias("score")))

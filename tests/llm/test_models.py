@@ -72,6 +72,15 @@ def test_suffix_tree_scores(spark):
     assert suffixtree.score_texts(docs.limit(0)).count() == 0
 
 
+def test_rare_contexts_count_in_any_corpus(spark):
+    """Scores don't depend on which byte runs are common enough to be sent to the tasks."""
+    draw = np.random.default_rng(9)
+    vocabulary = ["".join(draw.choice(list("aeioustrn"), 6)) for _ in range(200)]
+    docs = spark.createDataFrame([(i, " ".join(draw.choice(vocabulary, 40))) for i in range(200)], "doc_id bigint, text string")
+    all_sent, few_sent = ({r.doc_id: r.score for r in suffixtree.score_texts(docs, rare=rare).collect()} for rare in (2e-7, 0.02))
+    assert all(abs(all_sent[i] - few_sent[i]) < 1e-6 for i in range(200))
+
+
 def test_next_bytes_have_a_total_chance_of_one():
     """All bytes after a context, known or not, seen after it or not."""
     import pyarrow as pa
