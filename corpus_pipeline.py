@@ -44,7 +44,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """How often and how far each document goes into the mix, with its text."""
-    return mixing.mix_sources(docs).where("taken > 0")
+    return mixing.mix_labelled(docs, spark.read.parquet(f"{folder}/labels.parquet")).where("taken > 0")
 
 
 STAGES = [

@@ -23,6 +23,7 @@ WEIGHTS = (5.0, 2.0, 1.0)
 SHARE = 1.5
 MOST_EPOCHS = 2.0
 SLICES = 4096
+GOOD, UNLABELLED, POOR = 4.0, 2.0, 1.0  # quality weights
 
 
 def text_size(text: Column) -> Column:
@@ -114,5 +115,19 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: fl
             .drop("_source", "_key", "_slice", "_epochs", "_edge", "_edge_doc", "_part"))
 
 
+def mix_labelled(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
+    """`mix_sources` with the quality weights of `labels` (doc_id, quality 0 or 1).
+
+    In a source that is taken in part, good documents are likelier than
+    unlabelled ones, and these likelier than poor ones. A document with
+    labels of both kinds is poor.
+    """
+    quality = (labels.where("quality is not null").groupBy(F.col("doc_id").alias("_labelled"))
+               .agg(F.min("quality").alias("_quality")))
+    weight = F.when(F.col("_quality") > 0, GOOD).when(F.col("_quality").isNull(), UNLABELLED).otherwise(POOR)
+    known = docs.join(quality, F.col("doc_id") == F.col("_labelled"), "left").drop("_labelled")
+    return mix_sources(known, quality=weight, **options).drop("_quality")
+
+
 def _renamed(sources: DataFrame) -> DataFrame:
     return sources.withColumnRenamed("source", "_source")

@@ -30,9 +30,9 @@ def page_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document go into a mix of all sources by weight."""
+    """How many words of each document go into a mix of all sources by weight, better documents first."""
     docs = _table(spark, folder, "documents").select("doc_id", "text", "source")
-    return mixing.mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken", "source")
+    return mixing.mix_labelled(docs, _table(spark, folder, "labels")).select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from smogline.llm import mixing, warc
+import corpus_pipeline
+from smogline.llm import mixing, queries, warc
 from smogline.sources.paths import new_scratch_dir
 
 
@@ -59,6 +60,18 @@ def test_better_documents_are_likelier(spark):
     assert good > 3 * bad > 0
 
 
+def test_the_mix_prefers_documents_labelled_good(spark, tmp_path):
+    """A source of 3000 documents, a third each good, poor and unlabelled, is taken in part."""
+    docs = spark.range(3300).selectExpr("id as doc_id", "'a b' as text", "if(id < 3000, 'b', 'a') as source", "'en' as lang")
+    labels = spark.range(2000).selectExpr("id as doc_id", "int(id < 1000) as quality", "0 as toxic")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels.union(labels).write.parquet(f"{tmp_path}/labels.parquet")
+    for mix in (queries.source_mix(spark, str(tmp_path)), corpus_pipeline.mix(spark, docs, str(tmp_path))):
+        times = {r.kind: r.times for r in mix.where("source = 'b'").groupBy(F.floor(F.col("doc_id") / 1000).alias("kind"))
+                 .agg((F.sum("taken") / 2).alias("times")).collect()}
+        assert times[0] > times[2] + 50 > times[1] + 100
+
+
 def test_archives_round_trip(spark):
     """Payloads that hold the start of a record, copies of all sizes, nulls and repeated rows."""
     fake = "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:99>\r\nContent-Length: {}\r\n\r\n"
