@@ -115,9 +115,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5, curve
     length = vectors.agg(F.mode(F.size("embedding"))).first()[0] or 0
     vectors, queries = (x.where(F.size("embedding") == length) for x in (vectors, queries))
 
-    # No query needs more than k + 1 of the rows that hold the same vector.
+    # No query needs more than k + 1 of the ids that hold the same vector; repeated rows don't count.
     copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    points = (vectors.withColumn("_copy", copy).where(F.col("_copy") <= k + 1)
+    points = (vectors.select("embedding", "vec_id").distinct().withColumn("_copy", copy).where(F.col("_copy") <= k + 1)
               .groupBy("embedding").agg(F.collect_set("vec_id").alias("ids")))
 
     @F.pandas_udf("array<bigint>")

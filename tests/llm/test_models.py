@@ -39,6 +39,14 @@ def test_nearest_vectors(spark):
     assert neighbours.nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_repeated_rows_hide_no_copies(spark):
+    """Ids 0 to 5 share a vector, and every row occurs twice."""
+    rows = [(i, [1.0, 0.0]) for i in range(6)] + [(i, [1.0, float(i)]) for i in range(6, 40)]
+    table = spark.createDataFrame(rows + rows, "vec_id bigint, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, table.where("vec_id = 0").limit(1)).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [1, 2, 3, 4, 5]
+
+
 def test_hilbert_neighbours_touch():
     grid = np.stack(np.meshgrid(*[np.arange(8)] * 3), axis=-1).reshape(-1, 3)
     path = grid[np.argsort(neighbours.hilbert_keys(grid, 3))]
