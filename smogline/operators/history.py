@@ -48,23 +48,26 @@ def period_summary(measurements: DataFrame) -> DataFrame:
 
 def _hourly_means(measurements: DataFrame) -> DataFrame:
     known = F.col("value").isNotNull() & F.col("station_id").isNotNull() & F.col("monitor_code").isNotNull()
-    return (measurements.filter(known & (F.col("report_type") == "Average"))
-            .groupBy(*SERIES, _hour_number(F.col("timestamp")).alias("at")).agg(F.avg("value").alias("value")))
+    return (measurements.filter(known)
+            .groupBy(*SERIES, "report_type", _hour_number(F.col("timestamp")).alias("at")).agg(F.avg("value").alias("value")))
 
 
 def regular_hourly_series(measurements: DataFrame) -> DataFrame:
     """Each series on an unbroken hourly grid, outages filled on a straight line and marked.
 
+    Averages and maxima of a monitor (report_type) are series of their own.
+
     The window runs over hours, not readings, so a series of decades still is
     some hundred thousand rows.
     """
-    series = Window.partitionBy(*SERIES).orderBy("at")
+    keys = [*SERIES, "report_type"]
+    series = Window.partitionBy(*keys).orderBy("at")
     hours = (_hourly_means(measurements)
              .withColumn("next", F.lead("at").over(series)).withColumn("after", F.lead("value").over(series))
              .withColumn("steps", F.coalesce(F.col("next") - F.col("at"), F.lit(1))))
     k = F.col("k")
     return (hours.withColumn("k", F.explode(F.sequence(F.lit(0), F.col("steps").cast("int") - 1)))
-            .select(*SERIES, _hour_start(F.col("at") + k).alias("hour"),
+            .select(*keys, _hour_start(F.col("at") + k).alias("hour"),
                     F.when(k == 0, F.col("value")).otherwise(
                         F.col("value") + (F.col("after") - F.col("value")) * k / F.col("steps")).alias("value"),
                     (k > 0).alias("filled"), F.when(k > 0, F.col("steps") - 1).otherwise(F.lit(0)).cast("bigint").alias("gap_hours")))
