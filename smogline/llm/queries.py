@@ -12,10 +12,13 @@ from smogline.llm import (
     mixing,
     nearduplicates,
     neighbours,
+    repeatedlines,
     repeats,
     suffixtree,
     toxicity,
+    vectorcodes,
     warc,
+    whitening,
 )
 from smogline.sources.paths import new_scratch_dir
 
@@ -86,3 +89,20 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate class of every document."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return nearduplicates.near_duplicate_classes(docs)
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight-part codes of all embeddings, with the error of each vector and of its label."""
+    codes, books = vectorcodes.compress_vectors(_table(spark, folder, "embeddings"))
+    return codes.select("vec_id", "code", "error", "label_error", F.lit(vectorcodes.fingerprint(books)).alias("codebooks_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The sixteen leading whitened components of every embedding."""
+    return whitening.whitened_components(_table(spark, folder, "embeddings"))
+
+
+def distinct_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the lines that an earlier one has."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return repeatedlines.drop_repeated_lines(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
