@@ -1,6 +1,7 @@
 """Command-line entry points, for `spark-submit` or `python -m`.
 
     python -m smogline.cli catalogs --stations stations.json --codes codes.json --tables /data/airnet
+    python -m smogline.cli settings --documents /data/settings --tables /data/airnet [--run-id 1]
     python -m smogline.cli download --tables /data/airnet --landing /data/landing
     python -m smogline.cli load --reports /landing/reports --tables /data/airnet --store /data/store
     python -m smogline.cli report --store /data/store --out /data/out [--station NAME --monitor NAME]
@@ -22,6 +23,7 @@ from smogline.plans.analytics import series_outputs
 from smogline.sources import tables as T
 from smogline.sources.catalogs import import_catalogs
 from smogline.sources.landing import read_landed, scan_report_files
+from smogline.sources.settings import import_run_settings
 
 
 def _load(spark: SparkSession, args) -> None:
@@ -44,6 +46,10 @@ def _catalogs(spark: SparkSession, args) -> None:
     import_catalogs(spark, args.stations, args.codes, args.tables)
 
 
+def _settings(spark: SparkSession, args) -> None:
+    import_run_settings(spark, scan_report_files(spark, args.documents), args.tables, args.run_id).show(truncate=False)
+
+
 def _report(spark: SparkSession, args) -> None:
     t = T.scan_tables(spark, args.store)
     view = enrich_measurements(t["measurements"], t["stations"], t["monitors"])
@@ -71,6 +77,10 @@ def main(argv: list[str] | None = None) -> None:
     c.add_argument("--stations", required=True, help="station document: names and monitor codes to request")
     c.add_argument("--codes", required=True, help="code document: labels and units")
     c.add_argument("--tables", required=True, help="folder to write station_catalog and code_labels to")
+    se = sub.add_parser("settings", help="import JSON settings documents of download runs")
+    se.add_argument("--documents", required=True, help="folder of *.json documents, named <run id>*.json")
+    se.add_argument("--tables", required=True, help="folder to add run_settings to")
+    se.add_argument("--run-id", type=int, help="run id of a document whose name has none")
     ld = sub.add_parser("load", help="load landed reports into the store")
     src = ld.add_mutually_exclusive_group(required=True)
     src.add_argument("--reports", help="folder of raw *.json report files")
@@ -86,7 +96,7 @@ def main(argv: list[str] | None = None) -> None:
     r.add_argument("--monitor")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"smogline-{args.job}").getOrCreate()
-    {"download": _download, "load": _load, "report": _report, "catalogs": _catalogs}[args.job](spark, args)
+    {"download": _download, "load": _load, "report": _report, "catalogs": _catalogs, "settings": _settings}[args.job](spark, args)
 
 
 if __name__ == "__main__":

@@ -2,26 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-SERIES = ["station_id", "monitor_code"]
+from smogline.operators.readings import SERIES, hour_number, hour_start, hourly_means
 
 #: Numbers that loggers write for a missing value.
 MISSING_CODES = (-9999.0, -999.0, -99.0, 9999.0, 99999.0)
 STUCK_HOURS = 24
 
 
-def _hour_number(timestamp: Column) -> Column:
-    """Clock hours since 1970, the same in every time zone."""
-    return F.datediff(F.to_date(timestamp), F.lit("1970-01-01").cast("date")).cast("bigint") * 24 + F.hour(timestamp)
-
-
-def _hour_start(number: Column) -> Column:
-    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(number / 24).cast("int")).cast("timestamp_ntz")
-    return day + F.make_dt_interval(hours=F.pmod(number, F.lit(24)).cast("int"))
-
-
 def period_summary(measurements: DataFrame) -> DataFrame:
     """Readings, mean, extremes and coverage per series and calendar day, month and year with readings.
 
@@ -46,28 +36,20 @@ def period_summary(measurements: DataFrame) -> DataFrame:
                       (F.lit(100.0) * F.col("valued_hours") / F.col("period_hours")).alias("coverage_pct"))
 
 
-def _hourly_means(measurements: DataFrame) -> DataFrame:
-    known = F.col("value").isNotNull() & F.col("station_id").isNotNull() & F.col("monitor_code").isNotNull()
-    return (measurements.filter(known)
-            .groupBy(*SERIES, "report_type", _hour_number(F.col("timestamp")).alias("at")).agg(F.avg("value").alias("value")))
-
-
-def regular_hourly_series(measurements: DataFrame) -> DataFrame:
-    """Each series on an unbroken hourly grid, outages filled on a straight line and marked.
-
-    Averages and maxima of a monitor (report_type) are series of their own.
+def regular_hourly_series(measurements: DataFrame, report_type: str = "Average") -> DataFrame:
+    """Each series of one report type on an unbroken hourly grid, outages filled on a straight line and marked.
 
     The window runs over hours, not readings, so a series of decades still is
     some hundred thousand rows.
     """
-    keys = [*SERIES, "report_type"]
-    series = Window.partitionBy(*keys).orderBy("at")
-    hours = (_hourly_means(measurements)
+    known = F.col("value").isNotNull() & F.col("station_id").isNotNull() & F.col("monitor_code").isNotNull()
+    series = Window.partitionBy(*SERIES).orderBy("at")
+    hours = (hourly_means(measurements.filter(known & (F.col("report_type") == report_type)))
              .withColumn("next", F.lead("at").over(series)).withColumn("after", F.lead("value").over(series))
              .withColumn("steps", F.coalesce(F.col("next") - F.col("at"), F.lit(1))))
     k = F.col("k")
     return (hours.withColumn("k", F.explode(F.sequence(F.lit(0), F.col("steps").cast("int") - 1)))
-            .select(*keys, _hour_start(F.col("at") + k).alias("hour"),
+            .select(*SERIES, hour_start(F.col("at") + k).alias("hour"),
                     F.when(k == 0, F.col("value")).otherwise(
                         F.col("value") + (F.col("after") - F.col("value")) * k / F.col("steps")).alias("value"),
                     (k > 0).alias("filled"), F.when(k > 0, F.col("steps") - 1).otherwise(F.lit(0)).cast("bigint").alias("gap_hours")))
@@ -96,16 +78,19 @@ def suspect_readings(measurements: DataFrame, stuck_hours: int = STUCK_HOURS) ->
 
     `missing_code`: a number that stands for a missing value. `stuck`: part
     of at least `stuck_hours` hourly readings in a row with exactly the same
-    value other than 0 (a rain gauge may well report 0 for weeks).
+    value other than 0 (a rain gauge may well report 0 for weeks). An hour
+    without a reading ends a run.
     """
     facts = measurements.filter(F.col("value").isNotNull()).select("id", *SERIES, "timestamp", "report_type", "value")
     codes = facts.filter(F.col("value").isin(*MISSING_CODES)).withColumn("reason", F.lit("missing_code"))
     keys = [*SERIES, "report_type"]
     series = Window.partitionBy(*keys).orderBy("timestamp", "id")
     run = Window.partitionBy(*keys, "run")
-    changed = F.coalesce(F.lag("value").over(series) != F.col("value"), F.lit(True)).cast("int")
+    hour = hour_number(F.col("timestamp"))
+    same = (F.lag("value").over(series) == F.col("value")) & (hour - F.lag(hour).over(series) <= 1)
+    changed = (~F.coalesce(same, F.lit(False))).cast("int")
     stuck = (facts.withColumn("changed", changed).withColumn("run", F.sum("changed").over(series))
              .filter((F.col("value") != 0) & ~F.col("value").isin(*MISSING_CODES))
-             .withColumn("hours", F.size(F.collect_set(_hour_number(F.col("timestamp"))).over(run)))
+             .withColumn("hours", F.size(F.collect_set(hour).over(run)))
              .filter(F.col("hours") >= stuck_hours).select(*facts.columns, F.lit("stuck").alias("reason")))
     return codes.unionByName(stuck)

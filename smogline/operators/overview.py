@@ -157,22 +157,21 @@ def catalog_drift(catalog: DataFrame, monitors: DataFrame, measurements: DataFra
     """Codes that are unlabelled, unused, or stored under a stale name or unit.
 
     `catalog` is `monitor_catalog` output. A code gets the first problem
-    that applies, in that order.
+    that applies, in that order. It is stale if any of its stored rows
+    differs from the catalog; a missing unit is the same as ''.
     """
     used = (measurements.filter(F.col("monitor_code").isNotNull()).select("monitor_code").distinct()
             .withColumn("_used", F.lit(True)))
-    stored = (monitors.groupBy("monitor_code")
-              .agg(F.max_by(F.struct("monitor_name", "unit"), F.col("monitor_id")).alias("_m"))
-              .select("monitor_code", F.col("_m.monitor_name").alias("_name"), F.col("_m.unit").alias("_sunit"),
-                      F.lit(True).alias("_stored")))
-    cat = catalog.select("monitor_code", "label", F.col("unit").alias("_cunit"), F.lit(True).alias("_cat"))
+    cat = catalog.select("monitor_code", "label", F.coalesce("unit", F.lit("")).alias("_cunit"), F.lit(True).alias("_cat"))
+    # A load stores '' for a missing unit, so both mean the same.
+    differs = ~F.col("monitor_name").eqNullSafe(F.col("label")) | (F.coalesce(monitors["unit"], F.lit("")) != F.col("_cunit"))
+    stored = (monitors.join(cat, "monitor_code", "left").groupBy("monitor_code")
+              .agg(F.max(F.coalesce(differs, F.lit(False))).alias("_stale")).withColumn("_stored", F.lit(True)))
     j = used.join(stored, "monitor_code", "full_outer").join(cat, "monitor_code", "full_outer")
     in_data = F.col("_used").isNotNull() | F.col("_stored").isNotNull()
-    stale = F.col("_stored").isNotNull() & (~F.col("_name").eqNullSafe(F.col("label"))
-                                            | ~F.col("_sunit").eqNullSafe(F.col("_cunit")))
     problem = (F.when(in_data & (F.col("_cat").isNull() | F.col("label").isNull()), "unlabelled")
                .when(F.col("_cat").isNotNull() & F.col("_used").isNull(), "unused")
-               .when(F.col("_cat").isNotNull() & stale, "stale_name"))
+               .when(F.col("_cat").isNotNull() & F.col("_stale"), "stale_name"))
     return j.select("monitor_code", problem.alias("problem")).filter(F.col("problem").isNotNull())
 
 

@@ -7,11 +7,10 @@ to one series gives that selection's answer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smogline.functions import fixed_decimals, iso_weekday, weekday_name_es, weekday_name_es_compat
-from smogline.operators.ids import number_rows
 from smogline.operators.joins import join_null_safe
 from smogline.operators.ranks import count_values, cut_points, pivot_tags, values_at_ranks
 from smogline.operators.view import SERIES_KEYS
@@ -216,14 +215,18 @@ def approx_weekday_boxplot(view: DataFrame, keys=None, accuracy: int = APPROX_AC
 def time_series(view: DataFrame, keys=None) -> DataFrame:
     """Every reading of every series in time order, numbered by `seq` from 1.
 
-    Order: timestamp, then monitor_code, value and id. No gap filling or
-    downsampling. Numbering runs over range partitions, so one long series
-    is spread over many tasks.
+    Order: timestamp, then monitor_code (null first), value and id. No gap
+    filling or downsampling. Readings are numbered within each day, after
+    the counts of the days before, so no task sorts a whole series.
     """
     keys = _keys(keys)
-    rows = view.select(*keys, "timestamp", "value", "monitor_code", "id")
-    numbered = number_rows(rows, ["timestamp", "monitor_code", "value", "id"], keys, out="seq")
-    return numbered.select(*keys, "seq", "timestamp", "value")
+    rows = view.select(*keys, "timestamp", "value", "monitor_code", "id", F.to_date("timestamp").alias("_day"))
+    earlier = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (rows.groupBy(*keys, "_day").agg(F.count(F.lit(1)).alias("_n"))
+            .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n"))
+    within = Window.partitionBy(*keys, "_day").orderBy("timestamp", F.col("monitor_code").asc_nulls_first(), "value", "id")
+    numbered = join_null_safe(rows.withColumn("_at", F.row_number().over(within)), days, [*keys, "_day"])
+    return numbered.select(*keys, (F.col("_before") + F.col("_at")).cast("bigint").alias("seq"), "timestamp", "value")
 
 
 def series_unit(view: DataFrame, keys=None) -> DataFrame:

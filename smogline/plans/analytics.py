@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from smogline.operators import alerts as A
 from smogline.operators import history as H
 from smogline.operators import overview as O
 from smogline.operators import series as SR
+from smogline.operators import wind as W
+from smogline.operators.charts import chart_points as _chart_points
+from smogline.operators.forecast import forecast_readings as _forecast
 from smogline.operators.view import add_names as enriched
 from smogline.operators.view import first_options, select_first_series, series_facts
 from smogline.plans.common import table, view
@@ -119,6 +123,30 @@ def suspect_readings(spark: SparkSession, root: str) -> DataFrame:
         *suspects.columns, "station_name", "monitor_name", "unit")
 
 
+def pollution_rose(spark: SparkSession, root: str) -> DataFrame:
+    return W.pollution_rose(table(spark, root, "measurements"), table(spark, root, "monitors"))
+
+
+def wind_directions(spark: SparkSession, root: str) -> DataFrame:
+    return W.wind_directions(table(spark, root, "measurements"), table(spark, root, "monitors"))
+
+
+def limit_exceedances(spark: SparkSession, root: str) -> DataFrame:
+    return A.limit_exceedances(table(spark, root, "measurements"), table(spark, root, "monitors"))
+
+
+def unusual_readings(spark: SparkSession, root: str) -> DataFrame:
+    return A.unusual_readings(table(spark, root, "measurements"))
+
+
+def forecast_readings(spark: SparkSession, root: str) -> DataFrame:
+    return _forecast(table(spark, root, "measurements"))
+
+
+def chart_points(spark: SparkSession, root: str) -> DataFrame:
+    return _chart_points(view(spark, root))
+
+
 def station_inventory(spark: SparkSession, root: str) -> DataFrame:
     return O.station_inventory(table(spark, root, "measurements"), table(spark, root, "stations"))
 

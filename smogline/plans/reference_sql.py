@@ -32,6 +32,8 @@ def reference_sql(name: str) -> str:
         text = text.replace("{plan}", _fragment("plan"))
     if "{run_stations}" in text:
         text = text.replace("{run_stations}", _fragment("run_stations"))
+    if "{measured}" in text:
+        text = text.replace("{measured}", _fragment("measured"))
     if "{view}" in text:
         text = text.replace("{view}", _fragment("view"))
     return text

@@ -11,7 +11,7 @@ j AS (SELECT c.monitor_code, u.monitor_code IS NOT NULL AS is_used, mo.monitor_c
 p AS (SELECT monitor_code,
              CASE WHEN (is_used OR is_stored) AND (NOT in_cat OR label IS NULL) THEN 'unlabelled'
                   WHEN in_cat AND NOT is_used THEN 'unused'
-                  WHEN in_cat AND is_stored AND (monitor_name IS DISTINCT FROM label OR s_unit IS DISTINCT FROM c_unit)
+                  WHEN in_cat AND is_stored AND (monitor_name IS DISTINCT FROM label OR coalesce(s_unit, '') <> coalesce(c_unit, ''))
                     THEN 'stale_name' END AS problem
       FROM j)
-SELECT monitor_code, problem FROM p WHERE problem IS NOT NULL
+SELECT monitor_code, min(problem) AS problem FROM p WHERE problem IS NOT NULL GROUP BY monitor_code

@@ -26,13 +26,13 @@ def test_reading_revisions(spark):
                           ("lost", 2, 5.0, "b.json", T0, T0 + day), ("lost", 3, None, "c.json", T0 + day, None)], key=str)
 
 
-def test_hourly_series_of_each_report_type(spark):
+def test_hourly_series_of_one_report_type(spark):
     rows = [(1, "m", T0 + dt.timedelta(hours=h), value, kind)
             for kind, values in {"Average": {0: 1.0, 2: 3.0}, "Maximum": {0: 5.0, 1: 9.0}}.items() for h, value in values.items()]
     facts = spark.createDataFrame(rows, "station_id bigint, monitor_code string, timestamp timestamp_ntz, value double, report_type string")
-    got = sorted((r.report_type, (r.hour - T0).seconds // 3600, r.value, r.filled) for r in H.regular_hourly_series(facts).collect())
-    assert got == [("Average", 0, 1.0, False), ("Average", 1, 2.0, True), ("Average", 2, 3.0, False),
-                   ("Maximum", 0, 5.0, False), ("Maximum", 1, 9.0, False)]
+    read = lambda **kind: sorted(((r.hour - T0).seconds // 3600, r.value, r.filled) for r in H.regular_hourly_series(facts, **kind).collect())
+    assert read() == [(0, 1.0, False), (1, 2.0, True), (2, 3.0, False)]
+    assert read(report_type="Maximum") == [(0, 5.0, False), (1, 9.0, False)]
 
 
 def test_suspect_readings(spark):
