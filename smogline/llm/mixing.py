@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from smogline.operators.joins import join_null_safe
 from smogline.sources.paths import materialize
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -61,11 +62,11 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
 
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE,
                 most_epochs: float = MOST_EPOCHS, quality: Column | None = None, seed: int = 7,
-                slices: int = SLICES) -> DataFrame:
+                slices: int = SLICES, size: Column | None = None) -> DataFrame:
     """Add size, source_size, target and taken (words the mix takes, repeats counted) to `docs`.
 
-    `docs` needs doc_id, text and source. `quality` is a positive weight per
-    document (null or not positive: 1). The last document of a source may be
+    `docs` needs doc_id, source and text, or `size` in place of the text.
+    `quality` is a positive weight per document (null or not positive: 1). The last document of a source may be
     taken in part, so that the source meets its target to the word. A null
     or empty text has size 0 and nothing is taken; a null source is a source
     of its own; repeated rows share what their document takes. The draw
@@ -75,7 +76,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: fl
     weight = F.lit(1.0) if quality is None else F.coalesce(F.when(quality > 0, quality.cast("double")), F.lit(1.0))
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) + 0.5) * F.lit(2.0 ** -53)
     docs = docs.drop("source_size", "target", "_source", "_epochs", "_edge", "_edge_doc", "_part")
-    drawn = (docs.withColumn("size", text_size(F.col("text")))
+    drawn = (docs.withColumn("size", text_size(F.col("text")) if size is None else size)
              .withColumn("_key", -F.log(uniform) / weight)
              .withColumn("_slice", F.floor((1 - F.exp(-F.col("_key"))) * slices).cast("int")))
     narrow = materialize(drawn.select("doc_id", "source", "size", "_key", "_slice"), "mix-sizes")
@@ -116,17 +117,30 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: fl
 
 
 def mix_labelled(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
-    """`mix_sources` with the quality weights of `labels` (doc_id, quality 0 or 1).
+    """What a mix takes of each row of `docs`, with the quality weights of `labels` (doc_id, quality 0 or 1).
 
-    In a source that is taken in part, good documents are likelier than
-    unlabelled ones, and these likelier than poor ones. A document with
-    labels of both kinds is poor.
+    Returns doc_id, source and the columns that `mix_sources` adds. Texts are
+    measured where they lie and are not moved. In a source that is taken in
+    part, good documents are likelier than unlabelled ones, and these
+    likelier than poor ones. A document with labels of both kinds is poor.
     """
     quality = (labels.where("quality is not null").groupBy(F.col("doc_id").alias("_labelled"))
                .agg(F.min("quality").alias("_quality")))
+    sizes = materialize(docs.select("doc_id", "source", text_size(F.col("text")).alias("size")), "text-sizes")
     weight = F.when(F.col("_quality") > 0, GOOD).when(F.col("_quality").isNull(), UNLABELLED).otherwise(POOR)
-    known = docs.join(quality, F.col("doc_id") == F.col("_labelled"), "left").drop("_labelled")
-    return mix_sources(known, quality=weight, **options).drop("_quality")
+    known = sizes.join(quality, F.col("doc_id") == F.col("_labelled"), "left").drop("_labelled")
+    return mix_sources(known, quality=weight, size=F.col("size"), **options).drop("_quality")
+
+
+def mixed_texts(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
+    """The rows of `docs` that a mix takes words of, with the columns of `mix_labelled`.
+
+    Columns of `docs` named like a new one are replaced.
+    """
+    parts = mix_labelled(docs, labels, **options).where("taken > 0").dropDuplicates(["doc_id", "source", "size"])
+    # The size tells apart different texts with the same doc_id.
+    return join_null_safe(docs.withColumn("size", text_size(F.col("text"))).drop("source_size", "target", "taken"),
+                          parts, ["doc_id", "source", "size"])
 
 
 def _renamed(sources: DataFrame) -> DataFrame:
