@@ -15,36 +15,67 @@ from smogline.llm import decontamination, mixing, nearduplicates, repeats, toxic
 from smogline.sources.paths import materialize
 
 
+BATCH_BYTES = "4m"  # of text that a Python worker gets at once; texts may be long
+
+
+def _apart(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """doc_id, text and all other columns packed into one, so that none clashes with what an operator adds."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    return docs.select("doc_id", "text", F.struct(F.lit(0).alias("-"), *others).alias("document"))
+
+
+def _whole(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of `docs` again, in their order."""
+    return found.select(*[F.col(c) if c in ("doc_id", "text") else F.col(f"document.`{c}`") for c in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents that are not predicted to be toxic."""
+    """Keep the documents that are not predicted to be toxic.
+
+    Null and empty texts stay; repeated rows are judged alike.
+    """
     network = toxicity.train_network(docs, spark.read.parquet(f"{folder}/labels.parquet"))
-    return toxicity.score_toxicity(docs, network).where("predicted = 0").select(*docs.columns)
+    return _whole(toxicity.score_toxicity(_apart(spark, docs), network).where("predicted = 0"), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each class of near duplicates."""
-    return nearduplicates.keep_one_of_each(docs)
+    """Keep the document with the smallest doc_id of each class of near duplicates.
+
+    Null and empty texts all stay; of repeated rows one stays.
+    """
+    return _whole(nearduplicates.keep_one_of_each(_apart(spark, docs)), docs)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages that occur more than once; documents of which nothing is left go."""
-    cut = repeats.remove_repeats(docs).where("n_removed = 0 or n_removed < n_bytes")
+    """Cut passages that occur more than once; documents of which nothing is left go.
+
+    Null and empty texts stay. Repeated rows lose all that they share. A
+    column `n_chars` gets the new length of a text that was cut.
+    """
+    cut = repeats.remove_repeats(_apart(spark, docs)).where("n_removed = 0 or n_removed < n_bytes")
     text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(repeats.readable("kept"))
+    n_chars = F.when(F.col("n_removed") == 0, F.col("document.n_chars")).otherwise(F.length("text")) if "n_chars" in docs.columns else None
     cut = cut.withColumn("text", text)
-    if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.when(F.col("n_removed") == 0, F.col("n_chars")).otherwise(F.length("text")))
-    return cut.select(*docs.columns)
+    return _whole(cut if n_chars is None else cut.withColumn("document", F.col("document").withField("n_chars", n_chars)), docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents without a notable share of benchmark passages."""
-    found = decontamination.find_contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return found.where("not contaminated").select(*docs.columns)
+    """Keep the documents without a notable share of benchmark passages.
+
+    Null and empty texts stay; repeated rows are judged alike.
+    """
+    found = decontamination.find_contamination(_apart(spark, docs), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return _whole(found.where("not contaminated"), docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """How often and how far each document goes into the mix, with its text."""
-    return mixing.mix_labelled(docs, spark.read.parquet(f"{folder}/labels.parquet")).where("taken > 0")
+    """The documents that go into the mix, with how many of their words it takes.
+
+    Null and empty texts have no words and go. Repeated rows each go in. The
+    new columns size, source_size, target and taken replace columns of that name.
+    """
+    return mixing.mixed_texts(docs, spark.read.parquet(f"{folder}/labels.parquet"))
 
 
 STAGES = [
