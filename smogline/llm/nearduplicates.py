@@ -21,8 +21,9 @@ bucket that are still in different classes are compared, until nothing new
 connects. In a large bucket one text stands for its class in these turns;
 at last all its pairs of different classes are gone through in blocks. A
 pair is left out only if the sizes of the bags and the numbers of shingles
-in `CELLS` cells show that it can't overlap enough. Only counted overlaps
-make a link.
+in `CELLS` cells show that it can't overlap enough. These numbers are a
+tenth of a text, so texts move only for the pairs that pass. Only counted
+overlaps make a link.
 """
 
 from __future__ import annotations
@@ -44,6 +45,7 @@ BANDS, BAND_SLOTS = 16, 4
 APART = 300  # up to so many pairs of different classes in a bucket are listed at once, more go in blocks
 CELLS = 256
 BLOCK = 512
+COARSE = 1 << 20
 _BITS = np.uint64(48)
 
 
@@ -99,10 +101,14 @@ def signatures(row: np.ndarray, shingle: np.ndarray, count: np.ndarray, texts: i
     return (textbytes.mix(best.view(np.uint64)) & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32).reshape(texts, slots)
 
 
-@F.arrow_udf(T.StructType().add("content", "long").add("signature", T.ArrayType(T.IntegerType())))
+@F.arrow_udf(T.StructType().add("content", "long").add("signature", T.ArrayType(T.IntegerType()))
+             .add("total", "long").add("cells", "binary"))
 def _signed(texts: pa.Array) -> pa.Array:
-    """Hash of all words (null without words) and signature of each text."""
-    slots, content, found = BANDS * BAND_SLOTS, [], []
+    """Of each text: hash of all words (null without words), signature, and number of shingles in all and by cell.
+
+    A cell's number is a byte; larger ones are cut to 255.
+    """
+    slots, content, found, totals, cells = BANDS * BAND_SLOTS, [], [], [np.zeros(0, np.int64)], []
     for chunk in textbytes.chunks(texts):
         words = textbytes.words(chunk, textbytes.ALPHANUMERIC)
         n = np.diff(words.first)
@@ -110,11 +116,16 @@ def _signed(texts: pa.Array) -> pa.Array:
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(
             textbytes.mix(words.hashes + textbytes.mix(place.astype(np.uint64))))])
         content.append(pa.array(textbytes.mix(total[words.first[1:]] - total[words.first[:-1]]).view(np.int64), mask=n == 0))
-        found.append(signatures(*bags(words), len(chunk), slots))
+        row, shingle, count = bags(words)
+        found.append(signatures(row, shingle, count, len(chunk), slots))
+        own = np.bincount(row * CELLS + (shingle % np.uint64(CELLS)).astype(np.int64), count, len(chunk) * CELLS).reshape(-1, CELLS)
+        totals.append(own.sum(axis=1).astype(np.int64))
+        cells += [x.tobytes() for x in np.minimum(own, 255).astype(np.uint8)]
     flat = np.concatenate(found).ravel() if found else np.zeros(0, np.int32)
     lists = pa.ListArray.from_arrays(pa.array(np.arange(0, len(flat) + 1, slots), pa.int32()), pa.array(flat))
     return pa.StructArray.from_arrays(
-        [pa.concat_arrays(content) if content else pa.array([], pa.int64()), lists], ["content", "signature"])
+        [pa.concat_arrays(content) if content else pa.array([], pa.int64()), lists,
+         pa.array(np.concatenate(totals)), pa.array(cells, pa.binary())], ["content", "signature", "total", "cells"])
 
 
 @F.arrow_udf(T.DoubleType())
@@ -138,18 +149,21 @@ def overlap(left: pa.Array, right: pa.Array) -> pa.Array:
     return pa.array(scores, pa.float64())
 
 
-@F.arrow_udf(T.StructType().add("total", "long").add("cells", "binary"))
-def _cells(texts: pa.Array) -> pa.Array:
-    """Number of shingles of each text, in all and by cell (16 bits each, larger numbers cut)."""
-    totals, cells = [], []
-    for chunk in textbytes.chunks(texts):
-        row, shingle, count = bags(textbytes.words(chunk, textbytes.ALPHANUMERIC))
-        found = np.bincount(row * CELLS + (shingle % np.uint64(CELLS)).astype(np.int64), count, len(chunk) * CELLS)
-        found = found.astype(np.int64).reshape(len(chunk), CELLS)
-        totals.append(found.sum(axis=1))
-        cells += [x.tobytes() for x in np.minimum(found, 65535).astype(np.uint16)]
-    return pa.StructArray.from_arrays([pa.array(np.concatenate([*totals, np.zeros(0, np.int64)])),
-                                       pa.array(cells, pa.binary())], ["total", "cells"])
+def _counts(cells: pa.Array | pd.Series) -> np.ndarray:
+    return np.frombuffer(b"".join(cells), np.uint8).reshape(len(cells), CELLS).astype(np.int16)
+
+
+def _may_overlap(similarity: float):
+    """Whether two texts may overlap by `similarity`, from their numbers of shingles alone."""
+    most = (1 - similarity) / (1 + similarity)
+
+    @F.arrow_udf(T.BooleanType())
+    def may(total: pa.Array, other_total: pa.Array, cells: pa.Array, other_cells: pa.Array) -> pa.Array:
+        a, b = total.to_numpy(), other_total.to_numpy()
+        apart = np.abs(_counts(cells.to_pylist()) - _counts(other_cells.to_pylist())).sum(axis=1)
+        return pa.array(np.maximum(np.abs(a - b), apart) <= (a + b) * most + 1e-6)
+
+    return may
 
 
 def _possible(left: pd.DataFrame, right: pd.DataFrame, similarity: float) -> pd.DataFrame:
@@ -160,15 +174,14 @@ def _possible(left: pd.DataFrame, right: pd.DataFrame, similarity: float) -> pd.
     """
     a, b = [], []
     if len(left) and len(right):
-        cells = np.frombuffer(b"".join(right["cells"]), np.uint16).reshape(len(right), CELLS).astype(np.int32)
+        cells = _counts(right["cells"])
         node, label, total, outside = (right[c].to_numpy() for c in ("node", "label", "total", "outside"))
         most = (1 - similarity) / (1 + similarity)
         for x in left.itertuples():
             # Texts outside the largest class are on both sides.
             allowed = (total + x.total) * most + 1e-6
             at = np.flatnonzero((label != x.label) & (~outside | (node > x.node)) & (np.abs(total - x.total) <= allowed))
-            own = np.frombuffer(x.cells, np.uint16).astype(np.int32)
-            at = at[np.abs(cells[at] - own).sum(axis=1) <= allowed[at]]
+            at = at[np.abs(cells[at] - _counts([x.cells])).sum(axis=1) <= allowed[at]]
             a.append(np.minimum(node[at], x.node))
             b.append(np.maximum(node[at], x.node))
     return pd.DataFrame({"a": np.concatenate([*a, np.zeros(0, np.int64)]), "b": np.concatenate([*b, np.zeros(0, np.int64)])})
@@ -220,11 +233,12 @@ def _labelled(docs: DataFrame, similarity: float) -> DataFrame:
                           _signed("text").alias("x"))
               .select("doc_id", "text_key",
                       F.coalesce("x.content", F.when(F.col("filled"), F.col("text_key"))).alias("node"),
-                      F.col("x.content").isNotNull().alias("worded"), "x.signature"))
+                      F.col("x.content").isNotNull().alias("worded"), "x.signature", "x.total", "x.cells"))
     signed = materialize(signed, "bag-signatures")
 
     named = materialize(signed.where("worded").groupBy("node")
-                        .agg(F.min(F.struct("doc_id", "text_key")).alias("source"), F.first("signature").alias("signature")),
+                        .agg(F.min(F.struct("doc_id", "text_key")).alias("source"),
+                             F.first(F.struct("signature", "total", "cells")).alias("x")).select("node", "source", "x.*"),
                         "bag-texts-once")
     # Within a bucket, texts that agree in further bands lie side by side.
     others = F.array(*[F.get("bands", (F.col("band") + step) % BANDS) for step in (1, 6, 11)])
@@ -233,18 +247,26 @@ def _labelled(docs: DataFrame, similarity: float) -> DataFrame:
     buckets = materialize(buckets.withColumn("size", F.count(F.lit(1)).over(Window.partitionBy("bucket")))
                           .where("size > 1"), "bag-buckets")
     nodes = materialize(buckets.groupBy("node").agg(F.sum("size").alias("weight"))
-                        .join(named.select("node", "source"), "node"), "bag-nodes")
+                        .join(named.select("node", "source", "total", "cells"), "node"), "bag-nodes")
+    cells = nodes.select("node", "total", "cells")
     sources = nodes.select("node", F.col("source.doc_id").alias("_doc"), F.col("source.text_key").alias("_key"))
-    texts = docs.select("doc_id", text_key.alias("text_key"), "text").join(
+    # Most texts are in no bucket. The last bits of their keys, of which there are `COARSE` at most, keep them from moving.
+    coarse = lambda key: F.pmod(F.col(key), F.lit(COARSE))
+    wanted = F.broadcast(sources.select(coarse("_key").alias("_coarse")).distinct())
+    texts = docs.select("doc_id", text_key.alias("text_key"), "text").join(wanted, coarse("text_key") == F.col("_coarse"), "left_semi")
+    texts = texts.join(
         sources, (F.coalesce("doc_id", F.lit(-1)) == F.coalesce("_doc", F.lit(-1))) & (F.col("text_key") == F.col("_key")))
     texts = materialize(texts.select("node", "text").dropDuplicates(["node"]), "bag-texts")
 
     buckets = buckets.join(nodes.select("node", "weight"), "node").select("bucket", "node", "place", "weight")
     labels, tested, turn, last = None, None, 0, False
     while True:
-        pairs = _remaining(buckets, labels, texts, similarity) if last else _candidates(buckets, labels, turn)
+        pairs = _remaining(buckets, labels, cells, similarity) if last else _candidates(buckets, labels, turn)
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
+        if not last:  # the last pairs are left from such a comparison
+            pairs = (pairs.join(cells.toDF("a", "total", "cells"), "a").join(cells.toDF("b", "other_total", "other_cells"), "b")
+                     .where(_may_overlap(similarity)("total", "other_total", "cells", "other_cells")).select("a", "b"))
         compared = materialize(
             pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("left")), "a")
             .join(texts.select(F.col("node").alias("b"), F.col("text").alias("right")), "b")
@@ -292,7 +314,7 @@ def _apart(buckets: DataFrame, labels: DataFrame | None) -> DataFrame:
     return members.join(apart, "bucket")
 
 
-def _remaining(buckets: DataFrame, labels: DataFrame | None, texts: DataFrame, similarity: float) -> DataFrame:
+def _remaining(buckets: DataFrame, labels: DataFrame | None, cells: DataFrame, similarity: float) -> DataFrame:
     """All pairs (a < b) of different classes in large buckets that may be near duplicates.
 
     Every text outside the largest class of a bucket meets every text of the
@@ -300,8 +322,6 @@ def _remaining(buckets: DataFrame, labels: DataFrame | None, texts: DataFrame, s
     """
     members = materialize(_apart(buckets, labels).where(F.col("apart") > 2 * APART)
                           .select("bucket", "node", "label", "size", "main"), "bag-apart")
-    cells = materialize(texts.join(members.select("node").distinct(), "node").select("node", _cells("text").alias("x"))
-                        .select("node", "x.total", "x.cells"), "bag-cells")
     rows, columns = (F.ceil(n / BLOCK).cast("int") for n in (F.col("size") - F.col("main.n"), F.col("size")))
     own = lambda blocks: F.pmod(F.xxhash64("node"), blocks).cast("int")
     every = lambda blocks: F.explode(F.sequence(F.lit(0), blocks - 1))
