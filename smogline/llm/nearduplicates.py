@@ -16,11 +16,10 @@ shingle.
 Texts with equal words are one text from the start. Texts that agree in a
 band of slots meet in a bucket. Buckets are not simply paired up: at first
 each text is compared with the bucket's centre and with the text most like
-it in further bands, which connects most classes. Then only texts of a
-bucket that are still in different classes are compared, until nothing new
-connects. In a large bucket one text stands for its class in these turns;
-at last all its pairs of different classes are gone through in blocks. A
-pair is left out only if the sizes of the bags and the numbers of shingles
+it in further bands, which connects most classes. After that only texts of a
+bucket that are still in different classes are compared. In a large bucket
+one text stands for its class at first; then all its pairs of different
+classes are gone through in blocks. A pair is left out only if the sizes of the bags and the numbers of shingles
 in `CELLS` cells show that it can't overlap enough. These numbers are a
 tenth of a text, so texts move only for the pairs that pass. Only counted
 overlaps make a link.
@@ -259,28 +258,23 @@ def _labelled(docs: DataFrame, similarity: float) -> DataFrame:
     texts = materialize(texts.select("node", "text").dropDuplicates(["node"]), "bag-texts")
 
     buckets = buckets.join(nodes.select("node", "weight"), "node").select("bucket", "node", "place", "weight")
-    labels, tested, turn, last = None, None, 0, False
-    while True:
-        pairs = _remaining(buckets, labels, cells, similarity) if last else _candidates(buckets, labels, turn)
+    labels, tested = None, None
+    for turn in range(3):
+        pairs = _candidates(buckets, labels, turn)
+        if turn == 2:
+            pairs = pairs.union(_remaining(buckets, labels, cells, similarity)).distinct()
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        if not last:  # the last pairs are left from such a comparison
-            pairs = (pairs.join(cells.toDF("a", "total", "cells"), "a").join(cells.toDF("b", "other_total", "other_cells"), "b")
-                     .where(_may_overlap(similarity)("total", "other_total", "cells", "other_cells")).select("a", "b"))
-        compared = materialize(
-            pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("left")), "a")
-            .join(texts.select(F.col("node").alias("b"), F.col("text").alias("right")), "b")
-            .select("a", "b", (overlap("left", "right") >= similarity).alias("near")), "bag-pairs")
-        links = compared.where("near").select("a", "b")
-        linked = not links.isEmpty()
-        if linked:
+        pairs = materialize(
+            pairs.join(cells.toDF("a", "total", "cells"), "a").join(cells.toDF("b", "other_total", "other_cells"), "b")
+            .select("a", "b", _may_overlap(similarity)("total", "other_total", "cells", "other_cells").alias("possible")), "bag-pairs")
+        near = (pairs.where("possible").join(texts.select(F.col("node").alias("a"), F.col("text").alias("left")), "a")
+                .join(texts.select(F.col("node").alias("b"), F.col("text").alias("right")), "b")
+                .where(overlap("left", "right") >= similarity))
+        links = materialize(near.select("a", "b"), "bag-links")
+        if not links.isEmpty():
             labels = connected_components(links) if labels is None else _merged(labels, links)
-        if last:
-            break
-        tested = compared.select("a", "b") if tested is None else tested.union(compared.select("a", "b"))
-        # The first turn leaves pairs out in small buckets too.
-        last = turn > 0 and not linked
-        turn += 1
+        tested = pairs.select("a", "b") if tested is None else tested.union(pairs.select("a", "b"))
     found = signed.select("doc_id", "text_key", "node")
     if labels is not None:
         found = found.join(labels, "node", "left").withColumn("node", F.coalesce("label", "node")).drop("label")

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 2 << 20  # text handled at once; a longer single text is a chunk of its own
+CHUNK_BYTES = 1 << 20  # text handled at once; a longer single text is a chunk of its own
 CHUNK_ROWS = 1 << 16  # texts handled at once
 
 RADIX = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64

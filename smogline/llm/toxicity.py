@@ -23,7 +23,7 @@ from smogline.llm import textbytes
 WINDOW, STRIDE = 24, 12
 TRAINING_TEXTS = 2500  # of each label
 _WORDS, _EDGES, _INPUT, _UNITS = 1 << 15, 1 << 12, 8, 8
-_BLOCK = 4096  # windows run at once
+_BLOCK = 2048  # windows run at once
 
 
 def _inputs(chunk: textbytes.Chunk) -> tuple[np.ndarray, np.ndarray]:
@@ -43,8 +43,9 @@ def _windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     per_text = np.where(n > 0, 1 + np.maximum(0, -(-(n - WINDOW) // STRIDE)), 0)
     text = np.repeat(np.arange(len(n)), per_text)
     number = np.arange(len(text)) - np.repeat(np.cumsum(per_text) - per_text, per_text)
-    at = (first[text] + number * STRIDE)[:, None] + np.arange(WINDOW)
-    return np.where(at < first[text + 1][:, None], at, -1), text
+    at = (first[text] + number * STRIDE).astype(np.int32)[:, None] + np.arange(WINDOW, dtype=np.int32)
+    at[at >= first[text + 1][:, None]] = -1
+    return at, text
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
