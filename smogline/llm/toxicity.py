@@ -13,6 +13,9 @@ as a label says nothing about where in a text the reason lies.
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -253,9 +256,21 @@ def train_network(docs: DataFrame, labels: DataFrame, held_out_one_in: int = 5,
     share = F.when(F.col("toxic") == 1, training_texts / max(1, counts.get(1, 0))).otherwise(
         training_texts / max(1, counts.get(0, 0)))
     sample = (docs.select("doc_id", "text").dropna().join(F.broadcast(usable.where(part < share)), "doc_id")
-              .orderBy("doc_id", "text").select("text", "toxic").toArrow())
-    toxic = sample["toxic"].to_numpy().astype(np.float32)
-    return Network().train(sample["text"], toxic, counts.get(1, 0) / max(1, sum(counts.values())))
+              .select("doc_id", "text", F.col("toxic").cast("float").alias("toxic")))
+    toxic_share = counts.get(1, 0) / max(1, sum(counts.values()))
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches, pa.schema([("doc_id", pa.int64()), ("text", pa.string()), ("toxic", pa.float32())]))
+        rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        network = Network().train(rows["text"].combine_chunks(), rows["toxic"].to_numpy(), toxic_share)
+        yield pa.record_batch([pa.array([pickle.dumps(network)], pa.binary())], ["network"])
+
+    # One task learns from the sample, so the driver holds nothing but the weights.
+    trained = (sample.select(F.col("doc_id").cast("bigint"), "text", "toxic").repartition(1)
+               .mapInArrow(train, "network binary").first())
+    if trained is None:  # no text to learn from
+        return Network().train(pa.array([], pa.string()), np.zeros(0, np.float32), toxic_share)
+    return pickle.loads(trained["network"])
 
 
 def score_toxicity(docs: DataFrame, network: Network, threshold: float = 0.5) -> DataFrame:
