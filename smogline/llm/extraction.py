@@ -2,9 +2,10 @@
 
 A page is read as one sequence of tags and stretches of text. Words score
 positive where articles have theirs, tags negative, and the contiguous
-part with the highest sum is the article. The weights are learned from
-pages that mark their article themselves (`article`, `main` or the like);
-pages without such marks profit from them.
+part with the highest sum, widened to the element that holds it, is the
+article. The weights are learned from pages that mark their article
+themselves (`article`, `main` or the like); pages without such marks
+profit from them.
 """
 
 from __future__ import annotations
@@ -21,8 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(script|style|template|noscript|textarea|svg)\b.*?(?:</\1\s*>|$)"
-                    r"|<(/?)([a-zA-Z][^\s/>]*)([^>]*)(?:>|$)|<[!?/][^>]*(?:>|$)", re.DOTALL | re.IGNORECASE)
-_ATTRIBUTES = re.compile(r"""\b(?:class|id|role|itemprop|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""",
+                    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|$)|<[!?/][^>]*(?:>|$)""",
+                    re.DOTALL | re.IGNORECASE)
+_ATTRIBUTES = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""",
                          re.IGNORECASE)
 
 #: Elements that do not break a line of text.
@@ -35,11 +37,15 @@ BLOCKS = frozenset("address article aside blockquote body button caption dd deta
                    "select table tbody td tfoot th thead title tr ul".split())
 #: Elements that never hold article text.
 ASIDE = frozenset("head title nav footer aside form button select iframe menu dialog".split())
-#: Words in class, id or role that mark a part beside the article.
+#: Elements that hold one paragraph or line.
+PARAGRAPHS = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
+#: Words in a class, id or role that mark a part beside the article.
 ASIDE_NAMES = frozenset("ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent "
                         "cookie cookies disclaimer disqus footer header masthead menu nav navbar navigation newsletter "
                         "notice popup promo promoted promotion related respond search share sharing sidebar social "
                         "sponsor sponsored subscribe toolbar widget contentinfo complementary".split())
+#: Words with which such a name tells something about the part around it, as in `has-sidebar` or `search-results`.
+ABOUT_NAMES = frozenset("has no with without results".split())
 ARTICLE_NAMES = frozenset("articlebody main".split())
 
 
@@ -53,6 +59,13 @@ class Piece:
     breaks: bool
     aside: bool
     labelled: bool
+    depth: int  # open blocks around it
+
+
+def _is_beside(name: str) -> bool:
+    """Whether a class, id or role names a part beside the article, judged as a whole."""
+    words = re.split(r"[^a-z]+", name)
+    return not ASIDE_NAMES.isdisjoint(words) and ABOUT_NAMES.isdisjoint(words)
 
 
 def pieces(page: str) -> Iterator[Piece]:
@@ -60,11 +73,12 @@ def pieces(page: str) -> Iterator[Piece]:
     block, at = "body", 0
     links = 0
     aside, article = _Region(), _Region()
+    opened: list[str] = []
 
     def text(start: int, end: int) -> Iterator[Piece]:
         if start < end and (run := entities.unescape(page[start:end])):
             place = "aside" if aside.name else "link" if links > 0 else block
-            yield Piece(f"text {place}", run, len(run.split()), False, bool(aside.name), bool(article.name))
+            yield Piece(f"text {place}", run, len(run.split()), False, bool(aside.name), bool(article.name), len(opened))
 
     for tag in _TOKEN.finditer(page):
         yield from text(at, tag.start())
@@ -72,19 +86,30 @@ def pieces(page: str) -> Iterator[Piece]:
         if not tag[3]:
             continue
         closing, name = bool(tag[2]), tag[3].lower()
-        names = () if closing or "=" not in tag[4] else re.split(
-            r"[^a-z]+", " ".join("".join(x) for x in _ATTRIBUTES.findall(tag[4])).lower())
+        names = () if closing or "=" not in tag[4] else " ".join(
+            "".join(x) for x in _ATTRIBUTES.findall(tag[4])).lower().split()
         if name not in VOID and not tag[4].endswith("/"):
-            beside = name in ASIDE or (name == "header" and not article.name) or not ASIDE_NAMES.isdisjoint(names)
+            beside = name in ASIDE or (name == "header" and not article.name) or any(map(_is_beside, names))
             aside.step(name, closing, beside and name not in ("html", "body", "article", "main"))
             article.step(name, closing, name in ("article", "main") or not ARTICLE_NAMES.isdisjoint(names))
         if name == "a":
             links = max(0, links - 1) if closing else 1
         if name in BLOCKS:
             block, links = ("body" if closing else name), 0
+        depth = len(opened)
+        if name in BLOCKS and name not in ("html", "body"):
+            if not closing:
+                if name in PARAGRAPHS and opened and opened[-1] in (name, "p"):  # its end tag was left out
+                    opened.pop()
+                    depth -= 1
+                opened.append(name)
+            elif name in opened:
+                while opened.pop() != name:
+                    pass
+                depth = len(opened)
         known = name if name in BLOCKS or name in INLINE or name in VOID else "other"
         yield Piece(f"tag {'/' * closing}{known}", " " if name == "br" else None, 0, name not in INLINE and name != "br",
-                    bool(aside.name), bool(article.name))
+                    bool(aside.name), bool(article.name), depth)
     yield from text(at, len(page))
 
 
@@ -139,20 +164,51 @@ def _default(feature: str) -> float:
     return {"text aside": -3.0, "text link": -1.0}.get(feature, 1.0 if feature[:4] == "text" else -1.0)
 
 
-def main_text(page: str | None, weights: dict[str, float]) -> str:
-    """Text of the best-scoring part of a page, one line per block; '' if nothing scores above zero."""
-    found = list(pieces(page or ""))
+def best_span(scores: list[float]) -> tuple[int, int]:
+    """Start and end of the contiguous part with the highest sum; (0, 0) if no sum is above zero."""
     best = total = 0.0
     start, span = 0, (0, 0)
-    for i, x in enumerate(found):
-        if not x.aside:  # left out of the text in any case, so it need not end the article
-            total += weights.get(x.feature, _default(x.feature)) * (x.words if x.feature[:4] == "text" else 1)
+    for i, score in enumerate(scores):
+        total += score
         if total <= 0:
             total, start = 0.0, i + 1
         elif total > best:
             best, span = total, (start, i + 1)
+    return span
+
+
+def _widen(found: list[Piece], start: int, end: int) -> tuple[int, int]:
+    """The span with everything in the innermost element around it, or at least with whole blocks.
+
+    Where that element is the page itself, what lies around the span need
+    not belong to the article.
+    """
+    texts = [i for i in range(start, end) if found[i].text and not found[i].aside]
+    if not texts:
+        return start, end
+    start, end = texts[0], texts[-1] + 1
+    while start and not found[start - 1].breaks:
+        start -= 1
+    while end < len(found) and not found[end].breaks:
+        end += 1
+    level = min(x.depth for x in found[start:end] if not x.aside)
+    if start and found[start - 1].feature[4:] in PARAGRAPHS and level == found[start - 1].depth + 1:
+        level -= 1  # a single paragraph: its neighbours belong to it
+    while level and start and found[start - 1].depth >= level:
+        start -= 1
+    while level and end < len(found) and found[end].depth >= level:
+        end += 1
+    return start, end
+
+
+def main_text(page: str | None, weights: dict[str, float]) -> str:
+    """Text of the best-scoring part of a page, one line per block; '' if nothing scores above zero."""
+    found = list(pieces(page or ""))
+    # What lies beside the article is left out of the text in any case, so it need not end the article.
+    span = best_span([0.0 if x.aside else weights.get(x.feature, _default(x.feature)) * (x.words if x.feature[:4] == "text" else 1)
+                      for x in found])
     lines, line = [], []
-    for x in found[slice(*span)]:
+    for x in found[slice(*_widen(found, *span))]:
         if x.breaks:
             lines.append("".join(line))
             line = []

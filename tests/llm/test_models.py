@@ -183,6 +183,34 @@ def test_main_text(spark):
     assert got[8][0] == ("word " * 50_000).strip() and found.count() == 2 * len(pages)
 
 
+@pytest.mark.parametrize("name", ["content has-sidebar", "no-sidebar", "search-results"])
+def test_names_about_the_surroundings_hide_nothing(name):
+    body = "<p>Many words stand in this long paragraph.</p><p>Some more of them follow here.</p>"
+    page = PAGE.format(lang="en", body=f"<div class='{name}'>{body}</div><div class='site-sidebar'>Beside it</div>")
+    assert extraction.main_text(page, {}) == "Many words stand in this long paragraph.\nSome more of them follow here."
+
+
+def test_text_is_taken_by_whole_elements():
+    """Short blocks at the edge and blocks that start with a link belong to the article."""
+    article = "<div><p>Short.</p><p><a>Jane Doe</a> wrote a text with quite some words in it.</p><p>End</p></div>"
+    page = PAGE.format(lang="en", body=f"{article}<div><a>Other page</a></div>")
+    assert extraction.main_text(page, {}) == "Short.\nJane Doe wrote a text with quite some words in it.\nEnd"
+
+
+def test_quoted_attributes_end_no_tag():
+    page = """<p><img alt="a > b" src=x>One two three <b title='c>d'>four</b> five</p><p don't>It's six seven eight</p>"""
+    assert extraction.main_text(page, {}) == "One two three four five\nIt's six seven eight"
+
+
+def test_best_span_against_all_spans():
+    draw = np.random.default_rng(1)
+    for _ in range(300):
+        scores = [float(x) for x in draw.integers(-5, 5, draw.integers(0, 12))]
+        start, end = extraction.best_span(scores)
+        sums = [sum(scores[i:j]) for i in range(len(scores)) for j in range(i, len(scores) + 1)]
+        assert sum(scores[start:end]) == max(sums, default=0)
+
+
 def test_languages(spark):
     """Text decides; where there is none, the declaration, the host and the domain do."""
     samples = {"en": "the house is on the hill and they were there with the others",
