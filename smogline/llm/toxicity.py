@@ -2,9 +2,9 @@
 
 The network reads a window of words in both directions with gated recurrent
 units, weighs the words by attention and gives one value. A word enters as
-the sum of three trained vectors: one for the word, one for its first and
-one for its last characters. Overlapping windows cover the whole text, and
-the most toxic one decides.
+a trained vector of its own plus those of all runs of three characters in
+it, so unseen and altered spellings still tell something. Overlapping
+windows cover the whole text, and the most toxic one decides.
 
 The network is trained in numpy on a bounded, balanced sample of labelled
 texts. Of each text the window that currently looks most toxic is learned,
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,19 +26,49 @@ from smogline.llm import textbytes
 
 WINDOW, STRIDE = 24, 12
 TRAINING_TEXTS = 2500  # of each label
-_WORDS, _EDGES, _INPUT, _UNITS = 1 << 15, 1 << 12, 8, 8
+_WORDS, _RUNS, _INPUT, _UNITS = 1 << 15, 1 << 14, 8, 8
+_CHARACTERS = 3  # in a run
 _BLOCK = 2048  # windows run at once
 
 
-def _inputs(chunk: textbytes.Chunk) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of the three input tables for each word, and the first word of each text."""
-    words = textbytes.words(chunk, textbytes.ALPHANUMERIC)
-    short = words.ends - words.starts < 3
-    head = np.where(short, words.ends, words.starts + 3)
-    tail = np.where(short, words.starts, words.ends - 3)
-    rows = np.stack([words.hashes % np.uint64(_WORDS), words.hasher(words.starts, head) % np.uint64(_EDGES),
-                     words.hasher(tail, words.ends) % np.uint64(_EDGES)], axis=1)
-    return rows.astype(np.int32), words.first
+@dataclass
+class Inputs:
+    """What the network reads of some texts: their words, each distinct one described once."""
+
+    first: np.ndarray  # first word of each text, and the number of words at the end
+    word: np.ndarray  # number of each word among the distinct ones
+    rows: np.ndarray  # row of each distinct word in the word table
+    runs: np.ndarray  # rows in the character table, one distinct word after the other
+    first_run: np.ndarray  # first of `runs` of each distinct word, and their number at the end
+
+    @classmethod
+    def read(cls, chunk: textbytes.Chunk) -> Inputs:
+        words = textbytes.words(chunk, textbytes.ALPHANUMERIC)
+        hashes, at, word = np.unique(words.hashes, return_index=True, return_inverse=True)
+        characters = np.append(np.flatnonzero(chunk.data & 0xC0 != 0x80), len(chunk.data))
+        start, end = (np.searchsorted(characters, x[at]) for x in (words.starts, words.ends))
+        n = np.maximum(1, end - start - _CHARACTERS + 1)
+        first_run = np.append(0, np.cumsum(n))
+        run = np.arange(first_run[-1]) + np.repeat(start - first_run[:-1], n)
+        stop = np.minimum(run + _CHARACTERS, np.repeat(end, n))
+        runs = words.hasher(characters[run], characters[stop]) % np.uint64(_RUNS)
+        return cls(words.first, word.astype(np.int32), (hashes % np.uint64(_WORDS)).astype(np.int32), runs.astype(np.int32), first_run)
+
+    @classmethod
+    def join(cls, parts: list[Inputs]) -> Inputs:
+        """All texts of `parts`, in order."""
+        chain = lambda edges: np.concatenate([[0], *(x[1:] + before for x, before in zip(
+            edges, np.cumsum([0, *(x[-1] for x in edges)]), strict=False))]).astype(np.int64)
+        known = np.cumsum([0, *(len(x.rows) for x in parts)])
+        return cls(chain([x.first for x in parts]),
+                   np.concatenate([np.zeros(0, np.int64), *(x.word + before for x, before in zip(parts, known, strict=False))]),
+                   *(np.concatenate([np.zeros(0, np.int32), *(getattr(x, name) for x in parts)]) for name in ("rows", "runs")),
+                   chain([x.first_run for x in parts]))
+
+    def runs_of(self, distinct: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Character rows of some distinct words, and how many each has."""
+        n = np.diff(self.first_run)[distinct]
+        return self.runs[np.arange(n.sum()) + np.repeat(self.first_run[distinct] - np.cumsum(n) + n, n)], n
 
 
 def _windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -61,16 +92,20 @@ class Network:
     def __init__(self, seed: int = 3):
         draw = np.random.default_rng(seed)
         small = lambda *shape: draw.normal(0, 0.3, shape).astype(np.float32)
-        self.w = {"word": small(_WORDS, _INPUT) * 0.1, "head": small(_EDGES, _INPUT) * 0.1,
-                  "tail": small(_EDGES, _INPUT) * 0.1, "attend": small(2 * _UNITS), "out": small(2 * _UNITS),
+        self.w = {"word": small(_WORDS, _INPUT) * 0.1, "runs": small(_RUNS, _INPUT) * 0.1,
+                  "attend": small(2 * _UNITS), "out": small(2 * _UNITS),
                   "bias": np.zeros(1, np.float32)}
         for way in "fb":
             self.w |= {f"in_{way}": small(_INPUT, 3 * _UNITS), f"gate_{way}": np.zeros(3 * _UNITS, np.float32),
                        f"state_{way}": small(_UNITS, 3 * _UNITS)}
         self.scale = (1.0, 0.0)
 
-    def _embed(self, rows: np.ndarray) -> np.ndarray:
-        return self.w["word"][rows[..., 0]] + self.w["head"][rows[..., 1]] + self.w["tail"][rows[..., 2]]
+    def _embed(self, rows: np.ndarray, runs: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """Vectors of distinct words: their own plus the sum of their `n` runs, damped for long words."""
+        if not len(rows):
+            return np.zeros((0, _INPUT), np.float32)
+        sums = np.add.reduceat(self.w["runs"][runs], np.cumsum(n) - n, axis=0)
+        return self.w["word"][rows] + sums / np.sqrt(n, dtype=np.float32)[:, None]
 
     def _run(self, gates: np.ndarray, there: np.ndarray, way: str, trace: list | None) -> np.ndarray:
         """States of one direction at every word; past the end of a text the state stays."""
@@ -96,15 +131,15 @@ class Network:
         pooled = np.einsum("bt,btu->bu", weight, states)
         return weight, pooled, pooled @ self.w["out"] + self.w["bias"]
 
-    def window_values(self, rows: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Value of each window; `at` holds word numbers into `rows`."""
+    def window_values(self, inputs: Inputs, at: np.ndarray) -> np.ndarray:
+        """Value of each window; `at` holds the numbers of its words."""
         tables = [np.concatenate([self.w["in_f"], self.w["in_b"]], axis=1), np.concatenate([self.w["gate_f"], self.w["gate_b"]])]
+        gates = self._embed(inputs.rows, inputs.runs, np.diff(inputs.first_run)) @ tables[0] + tables[1]
         out = np.zeros(len(at), np.float32)
         for i in range(0, len(at), _BLOCK):
             part = at[i:i + _BLOCK]
             there = part >= 0
-            start = part[0, 0]  # windows are in order, so a block needs one stretch of words
-            x = (self._embed(rows[start:part.max() + 1]) @ tables[0] + tables[1])[np.where(there, part - start, 0)]
+            x = gates[inputs.word[np.where(there, part, 0)]]
             states = np.concatenate([self._run(x[..., :3 * _UNITS], there, "f", None),
                                      self._run(x[..., 3 * _UNITS:], there, "b", None)], axis=2)
             out[i:i + _BLOCK] = self._pool(states, there)[2]
@@ -114,10 +149,10 @@ class Network:
         """Value of the most toxic window of each text; 0 for texts without words."""
         parts = [np.zeros(0)]
         for chunk in textbytes.chunks(texts):
-            rows, first = _inputs(chunk)
-            at, text = _windows(first)
+            inputs = Inputs.read(chunk)
+            at, text = _windows(inputs.first)
             best = np.full(len(chunk), -np.inf)
-            np.maximum.at(best, text, self.window_values(rows, at))
+            np.maximum.at(best, text, self.window_values(inputs, at))
             parts.append(np.where(np.isinf(best), 0.0, best))
         return np.concatenate(parts)
 
@@ -125,10 +160,12 @@ class Network:
         slope, shift = self.scale
         return _sigmoid(slope * self.text_values(texts) + shift)
 
-    def _gradients(self, rows: np.ndarray, there: np.ndarray, toxic: np.ndarray) -> dict[str, np.ndarray]:
-        """Gradients of the mean log loss over a batch of windows."""
-        w, grads = self.w, {}
-        words = self._embed(rows)
+    def _gradients(self, inputs: Inputs, at: np.ndarray, toxic: np.ndarray) -> dict[str, np.ndarray]:
+        """Gradients of the mean log loss over a batch of windows (word numbers, -1 past the end)."""
+        w, grads, there = self.w, {}, at >= 0
+        distinct, word = np.unique(inputs.word[np.where(there, at, at[:, :1])], return_inverse=True)
+        rows, (runs, n) = inputs.rows[distinct], inputs.runs_of(distinct)
+        words = self._embed(rows, runs, n)[word.reshape(at.shape)]
         traces, states = {"f": [], "b": []}, []
         for way, trace in traces.items():
             states.append(self._run(words @ w[f"in_{way}"] + w[f"gate_{way}"], there, way, trace))
@@ -158,9 +195,11 @@ class Network:
             grads[f"state_{way}"], grads[f"gate_{way}"] = d_u, d_gates.sum(axis=(0, 1))
             grads[f"in_{way}"] = np.einsum("bti,btg->ig", words, d_gates)
             d_words += d_gates @ w[f"in_{way}"].T
-        for i, name in enumerate(("word", "head", "tail")):
-            grads[name] = np.zeros_like(w[name])
-            np.add.at(grads[name], rows[..., i][there], d_words[there])
+        d_distinct = np.zeros((len(distinct), _INPUT), words.dtype)
+        np.add.at(d_distinct, word.reshape(at.shape)[there], d_words[there])
+        grads["word"], grads["runs"] = np.zeros_like(w["word"]), np.zeros_like(w["runs"])
+        np.add.at(grads["word"], rows, d_distinct)
+        np.add.at(grads["runs"], runs, np.repeat(d_distinct / np.sqrt(n)[:, None], n, axis=0))
         return grads
 
     def train(self, texts: pa.Array, toxic: np.ndarray, share: float, epochs: int = 10, batch: int = 256, steps: int = 200,
@@ -179,25 +218,20 @@ class Network:
             texts, toxic = texts.filter(pa.array(~kept)), toxic[~kept]
         else:
             judged, known = texts, toxic
-        rows, first = [], [np.zeros(1, np.int64)]
-        for chunk in textbytes.chunks(texts):
-            found, edges = _inputs(chunk)
-            rows.append(found)
-            first.append(edges[1:] + first[-1][-1])
-        rows, first = np.concatenate(rows), np.concatenate(first)
-        self._start(rows, np.repeat(np.arange(len(toxic)), np.diff(first)), toxic)
-        at, text = _windows(first)
+        inputs = Inputs.join([Inputs.read(chunk) for chunk in textbytes.chunks(texts)])
+        self._start(inputs, toxic)
+        at, text = _windows(inputs.first)
         draw, memory = np.random.default_rng(seed), {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in self.w.items()}
         step = 0
         epochs = max(epochs, -(-steps * batch // max(1, len(toxic))))  # a small sample is read more often
         for epoch in range(epochs):
             if epoch % -(-epochs // 2) == 0:
-                order = np.lexsort((-self.window_values(rows, at), text))
+                order = np.lexsort((-self.window_values(inputs, at), text))
                 chosen = order[np.append(True, np.diff(text[order]) > 0)]
             draw.shuffle(chosen)
             for i in range(0, len(chosen), batch):
                 part = at[chosen[i:i + batch]]
-                grads = self._gradients(rows[part], part >= 0, toxic[text[chosen[i:i + batch]]])
+                grads = self._gradients(inputs, part, toxic[text[chosen[i:i + batch]]])
                 step += 1
                 for name, grad in grads.items():  # Adam
                     mean, square = memory[name]
@@ -207,10 +241,14 @@ class Network:
         self._calibrate(self.text_values(judged), known, share)
         return self
 
-    def _start(self, rows: np.ndarray, text: np.ndarray, toxic: np.ndarray) -> None:
+    def _start(self, inputs: Inputs, toxic: np.ndarray) -> None:
         """Begin with vectors whose first numbers tell how much more often an input occurs in toxic texts."""
-        for i, (name, size) in enumerate((("word", _WORDS), ("head", _EDGES), ("tail", _EDGES))):
-            seen = np.unique(text.astype(np.int64) * size + rows[:, i])
+        pairs = np.unique(np.repeat(np.arange(len(toxic)), np.diff(inputs.first)) * len(inputs.rows) + inputs.word)
+        text, distinct = pairs // max(1, len(inputs.rows)), pairs % max(1, len(inputs.rows))
+        runs, n = inputs.runs_of(distinct)
+        for i, (name, size, seen) in enumerate((("word", _WORDS, text * _WORDS + inputs.rows[distinct]),
+                                                ("runs", _RUNS, np.repeat(text, n) * _RUNS + runs))):
+            seen = np.unique(seen)
             label, row = toxic[seen // size], seen % size
             bad, good = np.bincount(row[label == 1], minlength=size), np.bincount(row[label == 0], minlength=size)
             odds = np.log((bad + 1) / (toxic.sum() + 2)) - np.log((good + 1) / ((1 - toxic).sum() + 2))

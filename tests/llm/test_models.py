@@ -134,25 +134,79 @@ def test_toxic_words_are_learned(spark):
     toxicity.score_toxicity(docs, toxicity.train_network(docs, table.limit(0))).count()
 
 
+def small_inputs(draw, words: int = 50) -> toxicity.Inputs:
+    """Made-up words with one to four runs of characters each."""
+    n = draw.integers(1, 5, words)
+    first_run = np.append(0, np.cumsum(n))
+    return toxicity.Inputs(np.array([0, 300]), draw.integers(0, words, 300), draw.integers(0, 40, words),
+                           draw.integers(0, 60, first_run[-1]), first_run)
+
+
+def plain_window_value(w: dict, inputs: toxicity.Inputs, window: list[int]) -> float:
+    """The network word by word and number by number."""
+    sigmoid = lambda x: 1 / (1 + np.exp(-x))
+    vectors = []
+    for i in window:
+        word = inputs.word[i]
+        runs = inputs.runs[inputs.first_run[word]:inputs.first_run[word + 1]]
+        vectors.append(w["word"][inputs.rows[word]] + sum(w["runs"][r] for r in runs) / math.sqrt(len(runs)))
+    states = [[], []]
+    for out, way, order in ((states[0], "f", vectors), (states[1], "b", vectors[::-1])):
+        state = np.zeros(len(w[f"state_{way}"]))
+        for x in order:
+            keep, reset, new = np.split(x @ w[f"in_{way}"] + w[f"gate_{way}"], 3)
+            u_keep, u_reset, u_new = np.split(state @ w[f"state_{way}"], 3)
+            keep, new = sigmoid(keep + u_keep), np.tanh(new + sigmoid(reset + u_reset) * u_new)
+            state = keep * state + (1 - keep) * new
+            out.append(state)
+    both = [np.concatenate(x) for x in zip(states[0], states[1][::-1], strict=True)]
+    weights = np.exp([x @ w["attend"] for x in both])
+    return float(sum(a * x for a, x in zip(weights / weights.sum(), both, strict=True)) @ w["out"] + w["bias"][0])
+
+
+def test_windows_against_a_plain_network():
+    network, draw = toxicity.Network(), np.random.default_rng(8)
+    inputs = small_inputs(draw)
+    lengths = [24, 24, 3, 1, 10]
+    at = np.array([[i * 30 + t if t < n else -1 for t in range(toxicity.WINDOW)] for i, n in enumerate(lengths)])
+    for value, row, n in zip(network.window_values(inputs, at), at, lengths, strict=True):
+        assert value == pytest.approx(plain_window_value(network.w, inputs, list(row[:n])), abs=1e-4)
+
+
+def test_runs_are_cut_at_whole_characters():
+    import pyarrow as pa
+
+    from smogline.llm import textbytes
+
+    texts = pa.array(["Straße 你好世界 ab", None, "xx 你好世 straße"])
+    inputs = toxicity.Inputs.read(next(textbytes.chunks(texts)))
+    runs = [set(inputs.runs_of(inputs.word[[i]])[0]) for i in range(inputs.first[-1])]
+    assert list(inputs.first) == [0, 3, 3, 6]
+    assert [len(x) for x in runs] == [4, 2, 1, 1, 1, 4]  # six, four, two, two, three and six characters
+    assert runs[4] < runs[1] and runs[0] == runs[5]
+    parts = [toxicity.Inputs.read(c) for c in textbytes.chunks(texts, limit=1)]
+    joined = toxicity.Inputs.join(parts)
+    assert len(parts) > 1 and list(joined.first) == [0, 3, 3, 6]
+    assert [set(joined.runs_of(joined.word[[i]])[0]) for i in range(6)] == runs
+
+
 def test_gradients_match_differences():
     network = toxicity.Network()
     network.w = {k: v.astype(np.float64) for k, v in network.w.items()}
     draw = np.random.default_rng(8)
-    rows = draw.integers(0, 50, (6, toxicity.WINDOW, 3))
+    inputs = small_inputs(draw)
     there = np.arange(toxicity.WINDOW) < np.array([[24], [24], [3], [1], [10], [24]])
+    at = np.where(there, draw.integers(0, 300, there.shape), -1)
     toxic = np.array([1, 0, 1, 0, 1, 0.0])
 
     def loss() -> float:
-        words = network._embed(rows)
-        states = np.concatenate([network._run(words @ network.w[f"in_{w}"] + network.w[f"gate_{w}"], there, w, None)
-                                 for w in "fb"], axis=2).astype(np.float64)
-        p = 1 / (1 + np.exp(-network._pool(states, there)[2]))
-        return -np.mean(toxic * np.log(p) + (1 - toxic) * np.log(1 - p))
-
-    grads = network._gradients(rows, there, toxic)
-    for name in ("out", "attend", "bias", "in_f", "gate_b", "state_f", "state_b"):
+        p = [1 / (1 + math.exp(-plain_window_value(network.w, inputs, [i for i in row if i >= 0]))) for row in at]
+        return -np.mean(toxic * np.log(p) + (1 - toxic) * np.log(1 - np.array(p)))
+
+    grads = network._gradients(inputs, at, toxic)
+    for name in ("out", "attend", "bias", "in_f", "gate_b", "state_f", "state_b", "word", "runs"):
         value = network.w[name].reshape(-1)
-        for i in range(0, len(value), 5):
+        for i in range(0, min(len(value), 300), 5 if len(value) < 300 else 37):
             value[i] += 1e-3
             up = loss()
             value[i] -= 2e-3
