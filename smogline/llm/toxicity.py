@@ -37,7 +37,7 @@ class Inputs:
 
     first: np.ndarray  # first word of each text, and the number of words at the end
     word: np.ndarray  # number of each word among the distinct ones
-    rows: np.ndarray  # row of each distinct word in the word table
+    hashes: np.ndarray  # of each distinct word
     runs: np.ndarray  # rows in the character table, one distinct word after the other
     first_run: np.ndarray  # first of `runs` of each distinct word, and their number at the end
 
@@ -52,18 +52,25 @@ class Inputs:
         run = np.arange(first_run[-1]) + np.repeat(start - first_run[:-1], n)
         stop = np.minimum(run + _CHARACTERS, np.repeat(end, n))
         runs = words.hasher(characters[run], characters[stop]) % np.uint64(_RUNS)
-        return cls(words.first, word.astype(np.int32), (hashes % np.uint64(_WORDS)).astype(np.int32), runs.astype(np.int32), first_run)
+        return cls(words.first, word.astype(np.int32), hashes, runs.astype(np.int32), first_run)
 
     @classmethod
     def join(cls, parts: list[Inputs]) -> Inputs:
         """All texts of `parts`, in order."""
         chain = lambda edges: np.concatenate([[0], *(x[1:] + before for x, before in zip(
             edges, np.cumsum([0, *(x[-1] for x in edges)]), strict=False))]).astype(np.int64)
-        known = np.cumsum([0, *(len(x.rows) for x in parts)])
-        return cls(chain([x.first for x in parts]),
-                   np.concatenate([np.zeros(0, np.int64), *(x.word + before for x, before in zip(parts, known, strict=False))]),
-                   *(np.concatenate([np.zeros(0, np.int32), *(getattr(x, name) for x in parts)]) for name in ("rows", "runs")),
-                   chain([x.first_run for x in parts]))
+        known = np.cumsum([0, *(len(x.hashes) for x in parts)], dtype=np.int32)
+        word = np.concatenate([np.zeros(0, np.int32), *(x.word + before for x, before in zip(parts, known, strict=False))])
+        every = cls(chain([x.first for x in parts]), word, np.concatenate([np.zeros(0, np.uint64), *(x.hashes for x in parts)]),
+                    np.concatenate([np.zeros(0, np.int32), *(x.runs for x in parts)]), chain([x.first_run for x in parts]))
+        hashes, at, merged = np.unique(every.hashes, return_index=True, return_inverse=True)
+        runs, n = every.runs_of(at)
+        return cls(every.first, merged.astype(np.int32)[word], hashes, runs, np.append(0, np.cumsum(n)))
+
+    @property
+    def rows(self) -> np.ndarray:
+        """Row of each distinct word in the word table."""
+        return (self.hashes % np.uint64(_WORDS)).astype(np.int32)
 
     def runs_of(self, distinct: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Character rows of some distinct words, and how many each has."""
@@ -243,14 +250,13 @@ class Network:
 
     def _start(self, inputs: Inputs, toxic: np.ndarray) -> None:
         """Begin with vectors whose first numbers tell how much more often an input occurs in toxic texts."""
-        pairs = np.unique(np.repeat(np.arange(len(toxic)), np.diff(inputs.first)) * len(inputs.rows) + inputs.word)
-        text, distinct = pairs // max(1, len(inputs.rows)), pairs % max(1, len(inputs.rows))
-        runs, n = inputs.runs_of(distinct)
-        for i, (name, size, seen) in enumerate((("word", _WORDS, text * _WORDS + inputs.rows[distinct]),
-                                                ("runs", _RUNS, np.repeat(text, n) * _RUNS + runs))):
-            seen = np.unique(seen)
-            label, row = toxic[seen // size], seen % size
-            bad, good = np.bincount(row[label == 1], minlength=size), np.bincount(row[label == 0], minlength=size)
+        rows = inputs.rows
+        seen = {name: np.zeros((2, len(self.w[name]))) for name in ("word", "runs")}
+        for text, (start, end) in enumerate(zip(inputs.first, inputs.first[1:])):
+            distinct = np.unique(inputs.word[start:end])
+            seen["word"][int(toxic[text]), np.unique(rows[distinct])] += 1
+            seen["runs"][int(toxic[text]), np.unique(inputs.runs_of(distinct)[0])] += 1
+        for i, (name, (good, bad)) in enumerate(seen.items()):
             odds = np.log((bad + 1) / (toxic.sum() + 2)) - np.log((good + 1) / ((1 - toxic).sum() + 2))
             self.w[name][:, i] += odds * (bad + good) / (bad + good + 20)
 

@@ -138,7 +138,7 @@ def small_inputs(draw, words: int = 50) -> toxicity.Inputs:
     """Made-up words with one to four runs of characters each."""
     n = draw.integers(1, 5, words)
     first_run = np.append(0, np.cumsum(n))
-    return toxicity.Inputs(np.array([0, 300]), draw.integers(0, words, 300), draw.integers(0, 40, words),
+    return toxicity.Inputs(np.array([0, 300]), draw.integers(0, words, 300), draw.integers(0, 40, words).astype(np.uint64),
                            draw.integers(0, 60, first_run[-1]), first_run)
 
 
