@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 CHUNK_BYTES = 1 << 20  # text handled at once; a longer single text is a chunk of its own
+SMALL_CHUNK_BYTES = 1 << 18  # for work that takes many times the memory of its text
 CHUNK_ROWS = 1 << 16  # texts handled at once
 
 RADIX = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64

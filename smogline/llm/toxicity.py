@@ -155,7 +155,7 @@ class Network:
     def text_values(self, texts: pa.Array) -> np.ndarray:
         """Value of the most toxic window of each text; 0 for texts without words."""
         parts = [np.zeros(0)]
-        for chunk in textbytes.chunks(texts):
+        for chunk in textbytes.chunks(texts, textbytes.SMALL_CHUNK_BYTES):
             inputs = Inputs.read(chunk)
             at, text = _windows(inputs.first)
             best = np.full(len(chunk), -np.inf)
