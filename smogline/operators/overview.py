@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smogline import schemas as S
+from smogline.operators.joins import by_key
 from smogline.operators.view import SERIES_KEYS
 
 
@@ -72,7 +73,7 @@ def load_summary(stations: DataFrame, monitors: DataFrame, measurements: DataFra
 
 def _repeats(df: DataFrame, table: str, rule: str, cols: list[str]) -> DataFrame:
     # Rows beyond the first per key value; null is a value of its own (groupBy keeps it).
-    per_key = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    per_key = by_key(df.select(*cols), cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     return per_key.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("violations")) \
         .select(F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "violations")
 
