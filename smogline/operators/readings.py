@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smogline.operators.joins import by_key
+
 SERIES = ["station_id", "monitor_code"]
 
 #: Loggers write this number for a missing value; nothing measured is as low.
@@ -31,8 +33,12 @@ def measured(measurements: DataFrame, report_type: str = "Average") -> DataFrame
 
 
 def hourly_means(readings: DataFrame) -> DataFrame:
-    """station_id, monitor_code, at (hour number) and value: the mean of each clock hour with readings."""
-    return readings.groupBy(*SERIES, hour_number(F.col("timestamp")).alias("at")).agg(F.avg("value").alias("value"))
+    """station_id, monitor_code, at (hour number) and value: the mean of each clock hour with readings.
+
+    Rows are dealt by series once; sums, medians and windows over the hours of a series need no other shuffle.
+    """
+    hours = readings.select(*SERIES, hour_number(F.col("timestamp")).alias("at"), "value")
+    return by_key(hours, SERIES).groupBy(*SERIES, "at").agg(F.avg("value").alias("value"))
 
 
 def first_labels(monitors: DataFrame) -> DataFrame:

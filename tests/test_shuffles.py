@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from smogline.operators import overview as O
+from smogline.operators.readings import hourly_means
 
 
 def plan(df) -> str:
@@ -29,3 +30,9 @@ def test_keys_are_not_collected_before_they_are_dealt(readings):
     found = O._repeats(readings, "measurements", "natural_key", ["station_id", "monitor_code", "report_type"])
     assert "Aggregate" not in before_first_shuffle(found)
     assert found.first().violations == 2
+
+
+def test_hours_are_not_collected_before_they_are_dealt(readings):
+    hours = hourly_means(readings)
+    assert "Aggregate" not in before_first_shuffle(hours)
+    assert sorted(r.value for r in hours.collect()) == [2.0, 5.0]
