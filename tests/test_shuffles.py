@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from smogline.operators import history as H
 from smogline.operators import overview as O
 from smogline.operators.readings import hourly_means
 
@@ -36,3 +37,9 @@ def test_hours_are_not_collected_before_they_are_dealt(readings):
     hours = hourly_means(readings)
     assert "Aggregate" not in before_first_shuffle(hours)
     assert sorted(r.value for r in hours.collect()) == [2.0, 5.0]
+
+
+def test_hourly_series_are_dealt_once(readings):
+    series = H.regular_hourly_series(readings)
+    assert plan(series).count("Exchange") == 1
+    assert series.count() == 25
