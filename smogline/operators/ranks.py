@@ -88,7 +88,8 @@ def values_at_ranks(values: DataFrame, keys: list[str], value: str, wanted: Data
     # Ranks inside each bucket: one task per (group, bucket), never a whole group.
     within = Window.partitionBy(*keys, "_bucket").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
     ranked = counted.withColumn("_hi", F.sum("_c").over(within)).withColumn("_lo", F.col("_hi") - F.col("_c"))
-    picked = join_null_safe(ranked, located, keys + ["_bucket"])
+    # Merged, since the values may be many however small their stored table seems.
+    picked = join_null_safe(ranked.hint("merge"), located, keys + ["_bucket"])
     picked = picked.filter((F.col("_local") >= F.col("_lo")) & (F.col("_local") < F.col("_hi")))
     return picked.select(*keys, "tag", F.col("_v").alias("value"))
 

@@ -160,8 +160,10 @@ def _fences_counted(counted: DataFrame, boxes: DataFrame, keys: list[str]) -> Da
 
     Works on the collapsed table the ranks were found in, so the detail rows
     are not read a third time; each outlier value is repeated by its count.
+    That table grows with the facts, so it is merged with the boxes: stored
+    compactly, it would seem small enough to be sent to every executor.
     """
-    j = join_null_safe(counted.select(*keys, "_v", "_c"),
+    j = join_null_safe(counted.select(*keys, "_v", "_c").hint("merge"),
                        _fenced(boxes).select(*keys, *_BOX_COLS, "_lo_f", "_hi_f"), keys)
     inside = (F.col("_v") >= F.col("_lo_f")) & (F.col("_v") <= F.col("_hi_f"))
     outside = F.sort_array(F.collect_list(F.when(~inside, F.struct(F.col("_v").alias("v"),

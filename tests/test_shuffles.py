@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
+
 import pytest
 
 from smogline.operators import history as H
 from smogline.operators import overview as O
+from smogline.operators import series as SR
 from smogline.operators.readings import hourly_means
 
 
@@ -39,6 +42,17 @@ def test_hours_are_not_collected_before_they_are_dealt(readings):
     assert sorted(r.value for r in hours.collect()) == [2.0, 5.0]
 
 
+def test_values_of_all_series_are_not_broadcast(readings):
+    boxes = SR.weekday_boxplot(readings)
+    lines = plan(boxes).splitlines()
+    for i, line in enumerate(lines):
+        if "BroadcastExchange" in line:
+            depth = line.index("BroadcastExchange")
+            below = itertools.takewhile(lambda x: len(x) - len(x.lstrip(" :+-")) > depth, lines[i + 1:])
+            assert not any("_v#" in x for x in below)
+    assert sorted((r.n, r.median) for r in boxes.collect()) == [(1, 5.0), (2, 2.0)]
+
+
 def test_hourly_series_are_dealt_once(readings):
     series = H.regular_hourly_series(readings)
     assert plan(series).count("Exchange") == 1
