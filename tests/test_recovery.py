@@ -190,3 +190,16 @@ def test_dimension_upserts(spark, data_root):
             label, unit = (labels.loc[code, c] if code in labels.index else None for c in ("label", "unit"))
             assert (r.monitor_name, r.unit) == (label if isinstance(label, str) else code, unit if isinstance(unit, str) else "")
         assert r.monitor_id == stored.monitor_id[code] if code in stored.index else r.monitor_id > stored.monitor_id.max()
+
+
+def test_readings_are_staged_without_a_folder_for_each_month(spark):
+    store = new_scratch_dir(spark, "staged")
+    T.create_tables(spark, store)
+    winners = spark.sql("""
+        SELECT 1L AS station_id, 'S_1_1' AS monitor_code, CAST(at AS timestamp_ntz) AS timestamp, 'Average' AS report_type,
+               2D AS value, 60 AS granularity_minutes, CAST(at AS timestamp_ntz) AS created_at, 'a.json' AS source_file, 0 AS source_row
+        FROM VALUES ('2024-01-01 01:00'), ('2024-02-01 01:00') AS r(at)""")
+    loading._stage_facts(spark, store, winners, False, f"{store}/_staging/one")
+    assert not [name for name in os.listdir(_local(f"{store}/_staging/one/measurements")) if name.startswith("ts_month=")]
+    loading.upsert_facts(spark, store, winners)
+    assert sorted(r.id for r in loading.stored_facts(spark, store).collect()) == [1, 2]
