@@ -70,27 +70,31 @@ def stretches(data: np.ndarray, offsets: np.ndarray, window: int, gram: int,
         yield start + base, last - start + 1, grams[anchor[start]], hasher(start, last + window), lowest[start] >= _COMMON
 
 
+def _frequent_grams(batches: Iterator[pa.RecordBatch], gram: int) -> Iterator[pa.RecordBatch]:
+    """Hashes of the strings of `gram` bytes that occur often in all texts of the batches together."""
+    grams = [np.zeros(0, np.uint64)]
+    for batch in batches:
+        for chunk in textbytes.chunks(batch.column(0), textbytes.SMALL_CHUNK_BYTES):
+            grams.append(textbytes.SpanHasher(chunk.data).sliding(gram))
+    grams = np.concatenate(grams)
+    grams.sort()  # in place: every byte of text has a hash, so copies of them are large
+    more = max(3, int(np.ceil(COMMON_SHARE * SAMPLE_TEXTS))) - 1
+    found = np.unique(grams[more:][grams[more:] == grams[:max(len(grams) - more, 0)]])
+    yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["gram"])
+
+
 def _common_strings(docs: DataFrame, gram: int) -> np.ndarray:
     """Hashes of the strings of `gram` bytes that are common in about SAMPLE_TEXTS texts."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams = [np.zeros(0, np.uint64)]
-        for batch in batches:
-            for chunk in textbytes.chunks(batch.column(0)):
-                grams.append(textbytes.SpanHasher(chunk.data).sliding(gram))
-        found, n = np.unique(np.concatenate(grams), return_counts=True)
-        found = found[n >= max(3, COMMON_SHARE * SAMPLE_TEXTS)]
-        yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], ["gram"])
-
     one_in = max(1, docs.count() // SAMPLE_TEXTS)
     sample = docs.where(F.pmod(F.xxhash64("text_key"), F.lit(one_in)) == 0) if one_in > 1 else docs
-    return np.sort(sample.select("text").repartition(1).mapInArrow(count, "gram bigint").toArrow()["gram"]
+    return np.sort(sample.select("text").repartition(1).mapInArrow(lambda x: _frequent_grams(x, gram), "gram bigint").toArrow()["gram"]
                    .to_numpy().view(np.uint64))
 
 
 def _emit_stretches(batches: Iterator[pa.RecordBatch], window: int, gram: int,
                     known: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for chunk in textbytes.chunks(batch.column(2)):
+        for chunk in textbytes.chunks(batch.column(2), textbytes.SMALL_CHUNK_BYTES):
             for start, n, anchor, whole, common in stretches(chunk.data, chunk.offsets, window, gram, known):
                 row = np.searchsorted(chunk.offsets, start, side="right") - 1
                 where = pa.array(row + chunk.first_row)
@@ -235,7 +239,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, gram: int = ANCH
     spans = (repeated_spans(docs, window, gram).groupBy("doc_id", "text_key")
              .agg(F.collect_list(F.struct("start", "end")).alias("_spans")))
     return (_with_text(docs, spans, "left")
-            .withColumn("_cut", _cut("text", "_spans"))
+            # Otherwise a filter on the results cuts every text again, in a Python process of its own.
+            .withColumn("_cut", _cut.asNondeterministic()("text", "_spans"))
             .withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint"))
             .withColumn("n_removed", F.col("_cut.n_removed")).withColumn("n_spans", F.col("_cut.n_spans"))
             .withColumn("kept", F.col("_cut.kept")).drop("_cut", "_spans", "text_key"))

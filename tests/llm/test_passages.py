@@ -5,8 +5,11 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from smogline.llm import decontamination, nearduplicates, repeats
@@ -61,6 +64,38 @@ def test_repeated_bytes_go(spark, texts):
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_texts_are_cut_once_whatever_is_filtered(spark):
+    """Two made-up texts that are the same passage, and one of their own."""
+    docs = spark.createDataFrame([(1, "ab " * 100), (2, "ab " * 100), (3, "alone")], "doc_id bigint, text string")
+    left = repeats.remove_repeats(docs).where("n_removed < n_bytes")
+    assert left._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert [(r.doc_id, bytes(r.kept)) for r in left.collect()] == [(3, b"alone")]
+
+
+def test_long_batches_take_little_memory():
+    """Made-up text of 3 MB: anchors are found piece by piece, and hashes of all its bytes are held hardly twice."""
+    letters = np.random.default_rng(1).integers(97, 123, 3 << 20, np.uint8).tobytes().decode()
+    passage = letters[:60]
+    texts = [letters[i:i + 2000] + passage for i in range(0, len(letters), 2000)]
+    ids = pa.array(range(len(texts)), pa.int64())
+    batch = pa.RecordBatch.from_arrays([ids, ids, pa.array(texts)], ["doc_id", "text_key", "text"])
+
+    def peak_mb(work) -> float:
+        work()  # tables of powers are made once and stay
+        tracemalloc.start()
+        work()
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return peak / 2**20
+
+    none = np.zeros(0, np.uint64)
+    assert peak_mb(lambda: [len(x) for x in repeats._emit_stretches(iter([batch]), 200, 48, none)]) < 40
+    found = []
+    assert peak_mb(lambda: found.extend(repeats._frequent_grams(iter([batch.select(["text"])]), 48))) < 70
+    common = repeats.textbytes.SpanHasher(np.frombuffer(passage.encode(), np.uint8)).sliding(48)
+    assert set(common.view(np.int64).tolist()) <= set(found[0]["gram"].to_pylist())
+
+
 def test_levels_find_windows_of_different_batches():
     import numpy as np
 
