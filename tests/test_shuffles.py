@@ -9,6 +9,7 @@ import pytest
 from smogline.operators import history as H
 from smogline.operators import overview as O
 from smogline.operators import series as SR
+from smogline.operators.joins import by_key
 from smogline.operators.readings import hourly_means
 
 
@@ -57,3 +58,9 @@ def test_hourly_series_are_dealt_once(readings):
     series = H.regular_hourly_series(readings)
     assert plan(series).count("Exchange") == 1
     assert series.count() == 25
+
+
+def test_partitions_grow_in_number_and_not_in_size(spark):
+    assert "hashpartitioning(id#" in plan(by_key(spark.range(3), ["id"]))
+    assert ", 8)" in plan(by_key(spark.range(3), ["id"]))
+    assert ", 40)" in plan(by_key(spark.range(20_000_000), ["id"]))
