@@ -5,8 +5,10 @@ from __future__ import annotations
 import itertools
 
 import pytest
+from pyspark.sql import functions as F
 
 from smogline.operators import history as H
+from smogline.operators import merge as M
 from smogline.operators import overview as O
 from smogline.operators import series as SR
 from smogline.operators.joins import by_key
@@ -64,3 +66,21 @@ def test_partitions_grow_in_number_and_not_in_size(spark):
     assert "hashpartitioning(id#" in plan(by_key(spark.range(3), ["id"]))
     assert ", 8)" in plan(by_key(spark.range(3), ["id"]))
     assert ", 40)" in plan(by_key(spark.range(20_000_000), ["id"]))
+
+
+def test_copies_of_a_reading_are_merged_and_numbered_with_one_shuffle(spark):
+    stored = spark.sql("""
+        SELECT 7L AS id, 1L AS station_id, 'S_1_1' AS monitor_code, TIMESTAMP_NTZ'2024-01-01 01:00' AS timestamp, 1D AS value,
+               'Average' AS report_type, 60 AS granularity_minutes, TIMESTAMP_NTZ'2024-01-02' AS created_at,
+               CAST(NULL AS string) AS source_file, CAST(NULL AS int) AS source_row, 202401 AS ts_month""")
+    batch = spark.sql("""
+        SELECT file_name, row_pos, 0 AS key_pos, station_id, 'S_1_1' AS monitor_code, CAST(at AS timestamp_ntz) AS timestamp,
+               CAST(value AS double) AS value, 'Average' AS report_type, 60 AS granularity_minutes, TIMESTAMP_NTZ'2024-03-01' AS created_at
+        FROM VALUES ('b.json', 0, 1L, '2024-01-01 01:00', 20), ('a.json', 5, 1L, '2024-01-01 01:00', 10),
+                    ('a.json', 0, 2L, '2024-01-01 01:00', 3), ('a.json', 1, 2L, '2024-01-01 01:00', 4),
+                    ('a.json', 2, 1L, '2024-02-01 01:00', 5), ('a.json', 3, 1L, '2024-01-01 02:00', 6)
+             AS r(file_name, row_pos, station_id, at, value)""")
+    merged = M.merge_facts_unnumbered(stored, M.fact_batch_rows(batch))
+    assert plan(merged).count("Exchange") == 1
+    found = M.number_new_facts(merged, 7).orderBy("id").select("id", "station_id", F.month("timestamp").alias("month"), "value")
+    assert [tuple(r) for r in found.collect()] == [(7, 1, 1, 20.0), (8, 1, 1, 6.0), (9, 1, 2, 5.0), (10, 2, 1, 4.0)]
