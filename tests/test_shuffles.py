@@ -84,3 +84,13 @@ def test_copies_of_a_reading_are_merged_and_numbered_with_one_shuffle(spark):
     assert plan(merged).count("Exchange") == 1
     found = M.number_new_facts(merged, 7).orderBy("id").select("id", "station_id", F.month("timestamp").alias("month"), "value")
     assert [tuple(r) for r in found.collect()] == [(7, 1, 1, 20.0), (8, 1, 1, 6.0), (9, 1, 2, 5.0), (10, 2, 1, 4.0)]
+
+
+def test_new_readings_without_a_report_type_are_numbered_last(spark):
+    winners = spark.sql("""
+        SELECT 1L AS station_id, 'S_1_1' AS monitor_code, TIMESTAMP_NTZ'2024-01-01 01:00' AS timestamp, report_type, 1D AS value,
+               60 AS granularity_minutes, TIMESTAMP_NTZ'2024-01-02' AS created_at, 'a.json' AS source_file, 0 AS source_row
+        FROM VALUES (NULL), ('Maximum') AS r(report_type)""")
+    stored = winners.filter("false").selectExpr("1L AS id", "*", "202401 AS ts_month")
+    found = M.merge_facts(stored, winners, 0).orderBy("id")
+    assert [(r.id, r.report_type) for r in found.collect()] == [(1, "Maximum"), (2, None)]
