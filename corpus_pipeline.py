@@ -53,8 +53,8 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     Null and empty texts stay. Repeated rows lose all that they share. A
     column `n_chars` gets the new length of a text that was cut.
     """
-    cut = repeats.remove_repeats(_apart(spark, docs)).where("n_removed = 0 or n_removed < n_bytes")
-    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(repeats.readable("kept"))
+    cut = repeats.remove_repeats(_apart(spark, docs), as_text=True).where("n_removed = 0 or n_removed < n_bytes")
+    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(F.col("kept"))
     n_chars = F.when(F.col("n_removed") == 0, F.col("document.n_chars")).otherwise(F.length("text")) if "n_chars" in docs.columns else None
     cut = cut.withColumn("text", text)
     return _whole(cut if n_chars is None else cut.withColumn("document", F.col("document").withField("n_chars", n_chars)), docs)

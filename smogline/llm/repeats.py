@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -207,50 +207,61 @@ def _with_text(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
                      & (F.col("text_key") == F.col("_key")), how).drop("_doc", "_key")
 
 
-@F.arrow_udf(T.StructType().add("n_removed", "long").add("n_spans", "long").add("kept", "binary"))
-def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+def _cut(texts: pa.Array, spans: pa.Array, as_text: bool) -> pa.Array:
     removed, n_spans, kept = [], [], []
     for data, ranges in zip(texts.cast(pa.large_binary()), spans.to_pylist(), strict=True):
-        data = data.as_buffer() if data.is_valid else b""
+        if not ranges:
+            removed.append(0)
+            n_spans.append(0)
+            kept.append(None)
+            continue
+        data = data.as_buffer()
         pieces, at, n = [], 0, 0
-        for start, end in sorted((x["start"], x["end"]) for x in ranges or ()):
+        for start, end in sorted((x["start"], x["end"]) for x in ranges):
             if start > at or not n:
                 pieces.append(data[at:start])
                 n += 1
             at = max(at, end)
         pieces.append(data[at:])
-        kept.append(b"".join(pieces))
+        left = b"".join(pieces)
+        removed.append(len(data) - len(left))
         n_spans.append(n)
-        removed.append(len(data) - len(kept[-1]))
+        kept.append(left.decode("utf-8", "ignore") if as_text else left)
     return pa.StructArray.from_arrays([pa.array(removed, pa.int64()), pa.array(n_spans, pa.int64()),
-                                       pa.array(kept, pa.binary())], ["n_removed", "n_spans", "kept"])
+                                       pa.array(kept, pa.string() if as_text else pa.binary())],
+                                      ["n_removed", "n_spans", "kept"])
+
+
+@F.arrow_udf(T.StructType().add("n_removed", "long").add("n_spans", "long").add("kept", "binary"))
+def _cut_bytes(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    return _cut(texts, spans, as_text=False)
+
 
+@F.arrow_udf(T.StructType().add("n_removed", "long").add("n_spans", "long").add("kept", "string"))
+def _cut_text(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    return _cut(texts, spans, as_text=True)
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, gram: int = ANCHOR_BYTES) -> DataFrame:
+
+def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, gram: int = ANCHOR_BYTES, as_text: bool = False) -> DataFrame:
     """Add n_bytes, n_removed, n_spans (maximal removed runs) and kept (the other bytes) to `docs`.
 
     `docs` has doc_id and text. Strings are judged on the texts as given;
     copies within one text count too, and all copies go. Null and empty
     texts, and texts shorter than `window` bytes, keep everything. Repeated
-    rows are copies of each other. A cut may fall inside a character.
+    rows are copies of each other. A cut may fall inside a character; with
+    `as_text`, `kept` is text without the stray bytes of such characters.
     Columns named like a new one are replaced.
     """
     docs = docs.withColumn("text_key", F.xxhash64("text"))
     spans = (repeated_spans(docs, window, gram).groupBy("doc_id", "text_key")
              .agg(F.collect_list(F.struct("start", "end")).alias("_spans")))
+    cut, kind = (_cut_text, "string") if as_text else (_cut_bytes, "binary")
+    # Only texts that lose something go through Python.
+    text = F.when(F.col("_spans").isNotNull(), F.col("text"))
     return (_with_text(docs, spans, "left")
             # Otherwise a filter on the results cuts every text again, in a Python process of its own.
-            .withColumn("_cut", _cut.asNondeterministic()("text", "_spans"))
+            .withColumn("_cut", cut.asNondeterministic()(text, "_spans"))
             .withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint"))
             .withColumn("n_removed", F.col("_cut.n_removed")).withColumn("n_spans", F.col("_cut.n_spans"))
-            .withColumn("kept", F.col("_cut.kept")).drop("_cut", "_spans", "text_key"))
-
-
-def readable(kept: str) -> Column:
-    """The text of `kept` without the stray bytes of characters that were cut in two."""
-    return _decode(kept)
-
-
-@F.arrow_udf(T.StringType())
-def _decode(kept: pa.Array) -> pa.Array:
-    return pa.array([x.decode("utf-8", "ignore") for x in kept.to_pylist()], pa.string())
+            .withColumn("kept", F.coalesce("_cut.kept", F.col("text").cast(kind), F.lit("").cast(kind)))
+            .drop("_cut", "_spans", "text_key"))

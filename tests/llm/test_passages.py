@@ -72,6 +72,14 @@ def test_texts_are_cut_once_whatever_is_filtered(spark):
     assert [(r.doc_id, bytes(r.kept)) for r in left.collect()] == [(3, b"alone")]
 
 
+def test_text_is_kept_without_halves_of_characters(spark):
+    """Made-up texts of two-byte letters that share a passage beginning in the middle of a letter."""
+    shared = "\u0439" + "ab " * 80  # its second byte is also that of the letter before the passage in the other text
+    docs = spark.createDataFrame([(1, "one " + shared), (2, "two \u0479" + shared[1:]), (3, None)], "doc_id bigint, text string")
+    kept = {r.doc_id: r.kept for r in repeats.remove_repeats(docs, as_text=True).collect()}
+    assert kept == {1: "one ", 2: "two ", 3: ""}
+
+
 def test_long_batches_take_little_memory():
     """Made-up text of 3 MB: anchors are found piece by piece, and hashes of all its bytes are held hardly twice."""
     letters = np.random.default_rng(1).integers(97, 123, 3 << 20, np.uint8).tobytes().decode()

@@ -64,6 +64,12 @@ def test_shared_passages_are_cut(spark, corpus):
     assert found[7][0].text == texts[7] and found[7][0].score == "s7"
 
 
+def test_passages_are_cut_in_one_python_process_a_task(spark, corpus):
+    docs, folder, _ = corpus
+    cut = corpus_pipeline.cut_repeats(spark, docs, folder)
+    assert cut._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_benchmark_documents_go(spark, corpus):
     docs, folder, texts = corpus
     found = run(spark, corpus_pipeline.drop_contaminated, docs, folder)
