@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import threading
 import urllib.parse
 
 import pandas as pd
@@ -80,6 +81,22 @@ def test_a_failure_before_the_replacement_changes_nothing(spark, clean_load, mon
         pd.testing.assert_frame_equal(got, want)
 
 
+def test_stations_and_monitors_are_merged_at_the_same_time(spark, clean_load, monkeypatch):
+    root, files, labels, expected = clean_load
+    store = new_scratch_dir(spark, "together")
+    T.import_tables(spark, root, store)
+    both = threading.Barrier(2, timeout=60)
+
+    def waiting(merge):
+        return lambda *args: both.wait() is not None and merge(*args)
+
+    for name in ("merge_stations", "merge_monitors"):
+        monkeypatch.setattr(loading, name, waiting(getattr(loading, name)))
+    loading.load_reports(spark, files, labels, store, loaded_at=FIRST)
+    for got, want in zip(_tables(spark, store), expected, strict=True):
+        pd.testing.assert_frame_equal(got, want)
+
+
 def test_a_repeated_batch_is_reported_once(spark, clean_load):
     root, files, labels, expected = clean_load
     store = new_scratch_dir(spark, "replay")
