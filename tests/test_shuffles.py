@@ -82,6 +82,7 @@ def test_copies_of_a_reading_are_merged_and_numbered_with_one_shuffle(spark):
              AS r(file_name, row_pos, station_id, at, value)""")
     merged = M.merge_facts_unnumbered(stored, M.fact_batch_rows(batch))
     assert plan(merged).count("Exchange") == 1
+    assert "max_by" not in plan(merged)  # it would copy the file name of every reading into a value and into its place
     found = M.number_new_facts(merged, 7).orderBy("id").select("id", "station_id", F.month("timestamp").alias("month"), "value")
     assert [tuple(r) for r in found.collect()] == [(7, 1, 1, 20.0), (8, 1, 1, 6.0), (9, 1, 2, 5.0), (10, 2, 1, 4.0)]
 
